@@ -84,3 +84,7 @@ def window_start(ts: Column, anchor: dt.datetime | Column, days: int) -> Column:
 
 def plus_days(ts: Column, days: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(days * _DAY_US))
+
+
+def plus_us(ts: Column, micros: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros))

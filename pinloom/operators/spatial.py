@@ -49,13 +49,18 @@ def _sized(cells: DataFrame) -> DataFrame:
     return broadcast_if_bounded(cells, weight=verts, max_weight=MAX_BROADCAST_VERTICES)
 
 
-def contains_join(pts: DataFrame, parts: DataFrame, cell_deg: float = config.CELL_DEG,
+def contain_cells(parts: DataFrame, cell_deg: float = config.CELL_DEG) -> DataFrame:
+    """Polygon parts per grid cell for the containment join, size-checked."""
+    return _sized(_cells(parts, cell_deg).select(
+        "cx", "cy", F.col("aa_id").alias("_aa"), "rings", "box"))
+
+
+def contains_join(pts: DataFrame, cells: DataFrame, cell_deg: float = config.CELL_DEG,
                   lat: str = "lat", lng: str = "lng") -> DataFrame:
     """Each distinct point with the lowest aa_id whose polygon strictly holds it.
 
-    Returns the point columns, area_id and match_type ('exact' or null)."""
-    cells = _sized(_cells(parts, cell_deg).select(
-        "cx", "cy", F.col("aa_id").alias("_aa"), "rings", "box"))
+    `cells` comes from `contain_cells` with the same cell size. Returns the
+    point columns, area_id and match_type ('exact' or null)."""
     p = pts.select(lat, lng).withColumn("_cx", _cell(F.col(lng), cell_deg)).withColumn(
         "_cy", _cell(F.col(lat), cell_deg))
     px, py = F.col(lng), F.col(lat)
@@ -68,24 +73,30 @@ def contains_join(pts: DataFrame, parts: DataFrame, cell_deg: float = config.CEL
             .withColumn("match_type", F.when(F.col("area_id").isNotNull(), F.lit("exact"))))
 
 
-def nearest_join(pts: DataFrame, parts: DataFrame, radius_m: float = config.FALLBACK_RADIUS_M,
-                 cell_deg: float = config.CELL_DEG, lat: str = "lat", lng: str = "lng") -> DataFrame:
-    """Each point with the nearest polygon whose boundary is within the radius.
-
-    Ties go to the lowest aa_id. Returns the point columns, area_id,
-    distance_m and match_type ('buffer' or null)."""
+def near_cells(parts: DataFrame, radius_m: float = config.FALLBACK_RADIUS_M,
+               cell_deg: float = config.CELL_DEG) -> DataFrame:
+    """Polygon parts per grid cell of their box padded by the radius."""
     pad_lat = radius_m / 110_000.0
     max_abs = F.greatest(F.abs(F.col("box.miny")), F.abs(F.col("box.maxy"))) + F.lit(pad_lat)
     pad_lng = F.lit(radius_m) / (F.lit(111_000.0) * F.cos(F.radians(F.least(max_abs, F.lit(89.0)))))
-    padded = parts.withColumn("_plng", pad_lng)
-    cells = _sized(_cells(padded, cell_deg, F.lit(pad_lat), F.col("_plng")).select(
-        "cx", "cy", F.col("aa_id").alias("_aa"), "rings", "box", "_plng"))
+    padded = parts.withColumn("_plng", pad_lng).withColumn("_plat", F.lit(pad_lat))
+    return _sized(_cells(padded, cell_deg, F.col("_plat"), F.col("_plng")).select(
+        "cx", "cy", F.col("aa_id").alias("_aa"), "rings", "box", "_plng", "_plat"))
+
+
+def nearest_join(pts: DataFrame, cells: DataFrame, radius_m: float = config.FALLBACK_RADIUS_M,
+                 cell_deg: float = config.CELL_DEG, lat: str = "lat", lng: str = "lng") -> DataFrame:
+    """Each point with the nearest polygon whose boundary is within the radius.
+
+    `cells` comes from `near_cells` with the same radius and cell size. Ties
+    go to the lowest aa_id. Returns the point columns, area_id, distance_m
+    and match_type ('buffer' or null)."""
     p = pts.select(lat, lng).withColumn("_cx", _cell(F.col(lng), cell_deg)).withColumn(
         "_cy", _cell(F.col(lat), cell_deg))
     px, py = F.col(lng), F.col(lat)
     cond = ((p["_cx"] == cells["cx"]) & (p["_cy"] == cells["cy"])
             & px.between(cells["box.minx"] - cells["_plng"], cells["box.maxx"] + cells["_plng"])
-            & py.between(cells["box.miny"] - F.lit(pad_lat), cells["box.maxy"] + F.lit(pad_lat)))
+            & py.between(cells["box.miny"] - cells["_plat"], cells["box.maxy"] + cells["_plat"]))
     cand = (p.join(cells, cond, "left")
             .withColumn("_d", F.when(F.col("_aa").isNotNull(),
                                      geometry.boundary_distance_m(F.col("rings"), px, py))))
@@ -96,21 +107,21 @@ def nearest_join(pts: DataFrame, parts: DataFrame, radius_m: float = config.FALL
         F.when(F.col("_best").isNotNull(), F.lit("buffer")).alias("match_type"))
 
 
-def locate_points(rows: DataFrame, parts: DataFrame, radius_m: float = 0.0,
-                  cell_deg: float = config.CELL_DEG) -> DataFrame:
+def locate_points(rows: DataFrame, cells: DataFrame, near: DataFrame | None = None,
+                  radius_m: float = 0.0, cell_deg: float = config.CELL_DEG) -> DataFrame:
     """Looks each row's point up once per distinct point rounded to 6 decimals
     and attaches area_id and match_type back to every row (`lat`/`lng` stay
-    unrounded). With a positive radius, misses of the containment test go to
-    the nearest-polygon fallback."""
+    unrounded). With `near` cells and a positive radius, misses of the
+    containment test go to the nearest-polygon fallback."""
     keyed = rows.withColumn("_rlat", F.round("lat", 6)).withColumn("_rlng", F.round("lng", 6))
     distinct = keyed.where(F.col("_rlat").isNotNull() & F.col("_rlng").isNotNull()).select(
         F.col("_rlat").alias("lat"), F.col("_rlng").alias("lng")).distinct()
-    found = contains_join(distinct, parts, cell_deg)
-    if radius_m and radius_m > 0:
+    found = contains_join(distinct, cells, cell_deg)
+    if near is not None and radius_m > 0:
         misses = found.where(F.col("area_id").isNull()).select("lat", "lng")
-        near = nearest_join(misses, parts, radius_m, cell_deg).select(
+        fallback = nearest_join(misses, near, radius_m, cell_deg).select(
             "lat", "lng", F.col("area_id").alias("_near"), F.col("match_type").alias("_near_type"))
-        found = (found.join(near, ["lat", "lng"], "left")
+        found = (found.join(fallback, ["lat", "lng"], "left")
                  .select("lat", "lng",
                          F.coalesce("area_id", "_near").alias("area_id"),
                          F.coalesce("match_type", "_near_type").alias("match_type")))

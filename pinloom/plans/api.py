@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +54,38 @@ def parsed_rows(t, **kw) -> DataFrame:
     return logs.parse_rows(union_rows(t, **kw))
 
 
-def _triplets(areas: DataFrame) -> DataFrame:
-    trip = hierarchy.area_triplets(areas).select(
-        "area_id", F.col("pincode").alias("geo_pincode"),
-        F.col("district").alias("geo_district"), F.col("state").alias("geo_state"))
-    return broadcast_if_bounded(trip)
+def polygon_parts(t) -> DataFrame:
+    """Valid parts of the active boundaries, kept for every job of `t`."""
+    return t.memo("parts", lambda: spatial.polygon_parts(
+        src.active_boundaries(t.boundaries, t.areas)), persist=True)
 
 
-def resolve_areas(rows: DataFrame, areas: DataFrame, boundaries: DataFrame,
-                  radius_m: float = 0.0, cell_deg: float = config.CELL_DEG) -> DataFrame:
+def contain_cells(t, cell_deg: float = config.CELL_DEG) -> DataFrame:
+    return t.memo(f"cells:{cell_deg}", lambda: spatial.contain_cells(polygon_parts(t), cell_deg))
+
+
+def near_cells(t, radius_m: float, cell_deg: float = config.CELL_DEG) -> DataFrame:
+    return t.memo(f"near:{radius_m}:{cell_deg}",
+                  lambda: spatial.near_cells(polygon_parts(t), radius_m, cell_deg))
+
+
+def triplets(t) -> DataFrame:
+    """(area_id, geo_pincode, geo_district, geo_state), broadcast after a size check."""
+    def build():
+        trip = hierarchy.area_triplets(t.areas).select(
+            "area_id", F.col("pincode").alias("geo_pincode"),
+            F.col("district").alias("geo_district"), F.col("state").alias("geo_state"))
+        return broadcast_if_bounded(trip.persist(StorageLevel.MEMORY_AND_DISK))
+    return t.memo("triplets", build)
+
+
+def resolve_areas(rows: DataFrame, t, radius_m: float = 0.0,
+                  cell_deg: float = config.CELL_DEG) -> DataFrame:
     """Rows with `lat`/`lng` gain area_id, match_type and geo_pincode,
     geo_district, geo_state of the area found for their point."""
-    parts = spatial.polygon_parts(src.active_boundaries(boundaries, areas))
-    located = spatial.locate_points(rows, parts, radius_m, cell_deg)
-    return located.join(_triplets(areas), "area_id", "left")
+    near = near_cells(t, radius_m, cell_deg) if radius_m > 0 else None
+    located = spatial.locate_points(rows, contain_cells(t, cell_deg), near, radius_m, cell_deg)
+    return located.join(triplets(t), "area_id", "left")
 
 
 def overlay(df: DataFrame) -> DataFrame:
@@ -85,7 +104,7 @@ def enriched_detail(t, start: dt.datetime | None = None, end: dt.datetime | None
     parsed = parsed_rows(t, start=start, end=end, anchor=anchor, days=days, **scan)
     kept = (logs.clean_source_fields(parsed.where(F.col("outcome") == "kept"))
             .withColumn("lat", F.col("point.lat")).withColumn("lng", F.col("point.lng")))
-    located = overlay(resolve_areas(kept, t.areas, t.boundaries, 0.0, cell_deg))
+    located = overlay(resolve_areas(kept, t, 0.0, cell_deg))
     session = F.col("source") == "session"
     out = (located
            .withColumn("bunit_id", F.when(session, urls.brand_from_path(F.col("path")))
@@ -100,6 +119,12 @@ def enriched_detail(t, start: dt.datetime | None = None, end: dt.datetime | None
     return out
 
 
+def span_detail(t) -> DataFrame:
+    """`enriched_detail` of the whole span with default settings, kept for
+    the jobs of `t` that read it in several branches."""
+    return t.memo("api_span", lambda: enriched_detail(t), persist=True)
+
+
 def enrich_api_logs(t, start: dt.datetime, end: dt.datetime, **kw) -> DataFrame:
     """The 11 enriched columns of one window [start, end)."""
     return enriched_detail(t, start=start, end=end, **kw).select(*ENRICHED_COLUMNS)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,18 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def memo(self, key: str, build, persist: bool = False) -> DataFrame:
+        """A derived DataFrame built once per Tables object. With `persist`,
+        it is kept on executors (memory, spilling to disk) because several
+        branches of one job read it; lost blocks are recomputed."""
+        full = f"memo:{key}"
+        if full not in self._cache:
+            df = build()
+            if persist:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._cache[full] = df
+        return self._cache[full]
+
 
 def _in_range(ts: Column, start: dt.datetime | None, end: dt.datetime | None) -> Column:
     cond = ts.isNotNull()
