@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pinloom import config
 from pinloom.functions import geometry, payload, points, text, timecols, urls
 from pinloom.operators import hierarchy, logs, reports, spatial, windows
-from pinloom.operators.common import broadcast_if_bounded
-from pinloom.plans import api, submissions as subs
+from pinloom.operators.common import broadcast_if_bounded, work_dir
+from pinloom.plans import api, runs, submissions as subs
 from pinloom.sources import tables as src
 from pinloom.sources.tables import Tables
+from pinloom.streaming import loads
 
 ZONE = config.ZONE
 
@@ -661,3 +662,55 @@ def session_point_quality(spark, folder):
                  F.count_if(zero).alias("zero"),
                  F.count_if(~missing & ~zero & ~valid).alias("out_of_range"),
                  F.count_if(valid).alias("valid")))
+
+
+# ---------------------------------------------------------------- jobs that write
+
+def _work(spark) -> str:
+    return work_dir(spark)
+
+
+def write_enriched(spark, folder):
+    return runs.write_enriched_scenario(spark, folder, _work(spark))
+
+
+def insert_new_submissions(spark, folder):
+    return runs.insert_new_submissions_scenario(spark, folder, _work(spark))
+
+
+def publish_reports(spark, folder):
+    return runs.publish_reports_scenario(spark, folder, _work(spark))
+
+
+def read_evolved_output(spark, folder):
+    return runs.read_evolved_output(spark, folder, _work(spark))
+
+
+def daily_window_run(spark, folder):
+    return runs.daily_window_run(spark, folder, _work(spark), dt.datetime.now(dt.timezone.utc))
+
+
+def submissions_backfill(spark, folder):
+    return runs.submissions_backfill(spark, folder, _work(spark), runs=2)
+
+
+def report_month_backfill(spark, folder, first: dt.date | None = None, last: dt.date | None = None):
+    """Backfills the months from `first` to `last`; by default every month
+    after the first touched one."""
+    t = _t(spark, folder)
+    months = runs.report_months(runs.span_windows(t), config.WINDOW_DAYS)
+    first = first or (months[1] if len(months) > 1 else months[0])
+    last = last or months[-1]
+    return runs.report_month_backfill(spark, folder, _work(spark), first, last)
+
+
+def incremental_load(spark, folder):
+    return loads.incremental_load(spark, folder, _work(spark))
+
+
+def streaming_monthly_counts(spark, folder):
+    return loads.streaming_monthly_counts(spark, folder, _work(spark))
+
+
+def streaming_submissions_export(spark, folder):
+    return loads.streaming_submissions_export(spark, folder, _work(spark))

@@ -47,6 +47,16 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def derive(self, **tables: DataFrame) -> "Tables":
+        """The same tables with some replaced (such as one micro-batch of a
+        stream); derived dimension tables are shared."""
+        other = Tables(self.spark, self.folder)
+        keep = ("memo:parts", "memo:cells", "memo:near", "memo:triplets")
+        other._cache = {k: v for k, v in self._cache.items()
+                        if not k.startswith("memo:") or k.startswith(keep)}
+        other._cache.update(tables)
+        return other
+
     def memo(self, key: str, build, persist: bool = False) -> DataFrame:
         """A derived DataFrame built once per Tables object. With `persist`,
         it is kept on executors (memory, spilling to disk) because several
