@@ -19,14 +19,22 @@ UNION_COLUMNS = ["id", "requestid", "api_type", "api_version", "bunit_id", "tena
                  "session_id", "searched_latitude", "searched_longitude", "source"]
 
 
-def attach_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
+def attach_responses(requests: DataFrame, responses: DataFrame,
+                     partitions: int | None = None) -> DataFrame:
     """Left join of requests to every response of their request id, with no
-    time bound; a null request id matches nothing. A shuffle join on the
-    request id: both sides grow with the logs."""
+    time bound; a null request id matches nothing.
+
+    Both sides grow with the logs, so both are hash-partitioned on the
+    request id into the session's shuffle partition count and joined
+    without a broadcast; the CPU-heavy parsing that follows runs in those
+    partitions, which AQE leaves at the requested number."""
+    n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     resp = responses.select(
         "requestid", F.col("data").alias("response_data"),
         F.col("created_at").alias("response_created_at")).where(F.col("requestid").isNotNull())
-    return requests.join(resp, "requestid", "left").select(
+    left = requests.repartition(n, "requestid")
+    right = resp.repartition(n, "requestid")
+    return left.join(right, "requestid", "left").select(
         *[c for c in requests.columns], "response_data", "response_created_at")
 
 
