@@ -25,17 +25,23 @@ def attach_responses(requests: DataFrame, responses: DataFrame,
     time bound; a null request id matches nothing.
 
     Both sides grow with the logs, so both are hash-partitioned on the
-    request id into the session's shuffle partition count and joined
-    without a broadcast; the CPU-heavy parsing that follows runs in those
+    request id into the session's shuffle partition count (or `partitions`)
+    and joined there; the CPU-heavy parsing that follows runs in those
     partitions, which AQE leaves at the requested number."""
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     resp = responses.select(
         "requestid", F.col("data").alias("response_data"),
         F.col("created_at").alias("response_created_at")).where(F.col("requestid").isNotNull())
-    left = requests.repartition(n, "requestid")
+    keyed = requests.where(F.col("requestid").isNotNull()).repartition(n, "requestid")
     right = resp.repartition(n, "requestid")
-    return left.join(right, "requestid", "left").select(
+    joined = keyed.join(right, "requestid", "left").select(
         *[c for c in requests.columns], "response_data", "response_created_at")
+    # Rows without a request id match nothing; they skip the shuffle so that
+    # many of them cannot pile up in the partition of the null key.
+    unkeyed = (requests.where(F.col("requestid").isNull())
+               .withColumn("response_data", F.lit(None).cast("string"))
+               .withColumn("response_created_at", F.lit(None).cast("timestamp")))
+    return joined.unionByName(unkeyed)
 
 
 def union_sources(joined: DataFrame, sessions: DataFrame) -> DataFrame:

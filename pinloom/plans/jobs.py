@@ -481,8 +481,13 @@ def duplicate_request_audit(spark, folder):
     t = _t(spark, folder)
     r = (t.request_logs.where(F.col("requestid").isNotNull()).groupBy("requestid")
          .agg(F.count(F.lit(1)).alias("request_rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id")))
+    # Identical rows are grouped by a SHA-256 digest and the length of the
+    # payload rather than the payload itself, so kilobyte payloads are not
+    # shuffled.
     groups = (t.response_logs.where(F.col("requestid").isNotNull())
-              .groupBy("requestid", "data", "created_at").agg(F.count(F.lit(1)).alias("_n")))
+              .groupBy("requestid", "created_at", F.isnull("data").alias("_null"),
+                       F.sha2(F.col("data"), 256).alias("_h"), F.length("data").alias("_len"))
+              .agg(F.count(F.lit(1)).alias("_n")))
     s = groups.groupBy("requestid").agg(F.sum("_n").alias("response_rows"),
                                         F.sum(F.col("_n") - 1).alias("repeated_responses"))
     j = r.join(s, "requestid", "full")
