@@ -25,6 +25,13 @@ from pinloom.sources import tables as src
 ENRICHED_COLUMNS = ["bunit_id", "tenant_id", "api_type", "api_version", "latitude", "longitude",
                     "state", "district", "pincode", "address", "created_at"]
 
+# Columns kept beside the output for audits: window, row identity, point,
+# match and the source and spatial fields.
+DETAIL_COLUMNS = ["window_start", "window_end", "source", "id", "requestid", "session_id",
+                  "response_created_at", "lat", "lng", "point_from", "area_id", "match_type",
+                  "src_pincode", "src_district", "src_state", "src_address",
+                  "geo_pincode", "geo_district", "geo_state"]
+
 
 def _windowed(df: DataFrame, ts: str, start, end, anchor, days) -> DataFrame:
     if start is not None:
@@ -116,7 +123,7 @@ def enriched_detail(t, start: dt.datetime | None = None, end: dt.datetime | None
            .withColumn("latitude", F.col("lat")).withColumn("longitude", F.col("lng")))
     for c in ("tenant_id", "api_type", "api_version", "state", "district", "pincode", "address"):
         out = out.withColumn(c, text.blank_to_null(F.col(c)))
-    return out
+    return out.select(*ENRICHED_COLUMNS, *DETAIL_COLUMNS)
 
 
 def span_detail(t) -> DataFrame:
