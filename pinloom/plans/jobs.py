@@ -284,20 +284,11 @@ def _unresolved(df: DataFrame) -> F.Column:
 
 def unresolved_rows(spark, folder):
     t = _t(spark, folder)
-    a = api.span_detail(t)
-    a = a.where(_unresolved(a)).select("requestid", "api_type", "lat", "lng", "created_at")
-    s = subs.span_detail(t)
-    s = s.where(_unresolved(s)).select(
-        F.lit(None).cast("string").alias("requestid"), F.lit(None).cast("string").alias("api_type"),
-        "lat", "lng", F.lit(None).cast("timestamp").alias("created_at"))
-    return a.unionByName(s)
+    return runs.unresolved_of(api.span_detail(t), subs.span_detail(t))
 
 
 def rejected_ids(spark, folder):
-    p = _parsed(spark, folder).where(F.col("outcome") != "kept")
-    rid = F.coalesce(text.blank_to_null(F.col("session_id")), text.blank_to_null(F.col("requestid")),
-                     F.col("id").cast("string"))
-    return p.select("window_start", "outcome", rid.alias("id"))
+    return runs.rejected_rows(_parsed(spark, folder))
 
 
 def resolve_unlocated_by_pincode(spark, folder):
@@ -449,22 +440,8 @@ def completeness_stats(spark, folder):
                  F.count_if(F.col("_n") == 0).alias("none")))
 
 
-def unmatched_surveys(spark, folder, sample: int = 10, buckets: int = 64):
-    """Per window: unmatched submissions with a point, and a sample of up to
-    `sample` survey ids. The sample is bounded in every task: rows are
-    spread over buckets, at most `sample` kept per bucket by a sorted
-    window, and at most `sample` of those per window."""
-    t = _t(spark, folder)
-    rows = subs.submission_rows(t).where(F.col("lat").isNotNull() & ~F.col("survey_matched"))
-    counts = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("unmatched_count"))
-    b = rows.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-    w = Window.partitionBy("window_start", "_b").orderBy("id")
-    few = b.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= sample)
-    samples = few.groupBy("window_start").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("id", "survey_id"))), 1, sample).alias("_s"))
-    return counts.join(samples, "window_start").select(
-        "window_start", "unmatched_count",
-        F.transform("_s", lambda x: x["survey_id"]).alias("sample_survey_ids"))
+def unmatched_surveys(spark, folder):
+    return runs.unmatched_survey_summary(subs.submission_rows(_t(spark, folder)))
 
 
 def late_response_audit(spark, folder):
@@ -683,14 +660,6 @@ def insert_new_submissions(spark, folder):
     return runs.insert_new_submissions_scenario(spark, folder, _work(spark))
 
 
-def publish_reports(spark, folder):
-    return runs.publish_reports_scenario(spark, folder, _work(spark))
-
-
-def read_evolved_output(spark, folder):
-    return runs.read_evolved_output(spark, folder, _work(spark))
-
-
 def daily_window_run(spark, folder):
     return runs.daily_window_run(spark, folder, _work(spark), dt.datetime.now(dt.timezone.utc))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinloom import config
@@ -68,19 +68,14 @@ def write_enriched_scenario(spark: SparkSession, folder: str, path: str) -> Data
     return sinks.read_enriched(spark, path).select(*api.ENRICHED_COLUMNS, "window_start")
 
 
-def read_evolved_output(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """An enriched table whose first window was stored before the time column
-    existed, read as one table: those rows have a null created_at."""
-    t = Tables(spark, folder)
-    starts = span_windows(t)
-    d = api.span_detail(t).select(*api.ENRICHED_COLUMNS, "window_start")
-    old = os.path.join(path, "part=old")
-    new = os.path.join(path, "part=new")
-    d.where(F.col("window_start") == F.lit(starts[0])).drop("window_start", "created_at") \
-        .write.mode("overwrite").parquet(old)
-    d.where(F.col("window_start") == F.lit(starts[1])).drop("window_start") \
-        .write.mode("overwrite").parquet(new)
-    merged = spark.read.option("mergeSchema", "true").parquet(path)
+def read_evolved_output(spark: SparkSession, *paths: str) -> DataFrame:
+    """An enriched table whose older files were written before the time
+    column existed, read as one table: rows of those files have a null
+    created_at and so count in no month."""
+    merged = spark.read.option("mergeSchema", "true").parquet(*paths)
+    for c in api.ENRICHED_COLUMNS:
+        if c not in merged.columns:
+            merged = merged.withColumn(c, F.lit(None).cast("timestamp" if c == "created_at" else "string"))
     return merged.select(*api.ENRICHED_COLUMNS)
 
 
@@ -136,24 +131,12 @@ def reports_for(t: Tables, api_rows: DataFrame, sub_rows: DataFrame, zone: str =
     return reports.rank_report(rolled, compared)
 
 
-def publish_reports_scenario(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    """Publish every touched month, then republish the last month after its
-    inputs lose all rows of one report group; the reports read back."""
-    t = Tables(spark, folder)
-    api_rows, sub_rows = api.span_detail(t), subs.span_detail(t)
-    months = report_months(span_windows(t), config.WINDOW_DAYS)
-    sinks.publish_reports(spark, reports_for(t, api_rows, sub_rows), path, months)
-    last = months[-1]
-    groups = t.report_groups.where(F.size("bunit_ids") + F.size("tenant_ids") > 0)
-    name = groups.agg(F.min("name").alias("n")).first()["n"]
-    if name is not None:
-        g = groups.where(F.col("name") == name).first()
-        in_group = (F.col("bunit_id").cast("string").isin(*g["bunit_ids"]) |
-                    F.col("tenant_id").isin(*g["tenant_ids"]))
-        in_last = timecols.local_month(F.col("created_at"), config.ZONE) == F.lit(last)
-        api_rows = api_rows.where(~(in_last & F.coalesce(in_group, F.lit(False))))
-        sinks.publish_reports(spark, reports_for(t, api_rows, sub_rows), path, [last])
-    return sinks.read_reports(spark, path)
+def publish_months(t: Tables, api_rows: DataFrame, sub_rows: DataFrame, path: str,
+                   months: list[dt.date], zone: str = config.ZONE) -> DataFrame:
+    """Publish the reports of the given months from enriched rows, replacing
+    each month whole; returns every published report read back."""
+    sinks.publish_reports(t.spark, reports_for(t, api_rows, sub_rows, zone), path, months)
+    return sinks.read_reports(t.spark, path)
 
 
 def report_month_backfill(spark: SparkSession, folder: str, path: str,
@@ -169,6 +152,60 @@ def report_month_backfill(spark: SparkSession, folder: str, path: str,
     return sinks.read_reports(spark, path).where(F.col("month").between(F.lit(first), F.lit(last)))
 
 
+# ---------------------------------------------------------------- dead letters and follow-ups
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """Dropped rows as (window_start, outcome, id): the id is the first
+    non-empty of session id, request id and row id."""
+    rid = F.coalesce(F.when(F.col("session_id") != "", F.col("session_id")),
+                     F.when(F.col("requestid") != "", F.col("requestid")),
+                     F.col("id").cast("string"))
+    return parsed.where(F.col("outcome") != "kept").select("window_start", "outcome", rid.alias("id"))
+
+
+def write_rejected(t: Tables, path: str, ws: dt.datetime, we: dt.datetime) -> None:
+    """Replace the window's dead-letter ids, partitioned by window and outcome."""
+    rows = rejected_rows(api.parsed_rows(t, start=ws, end=we)).drop("window_start")
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(
+        os.path.join(path, f"window_key={sinks._key_of(ws)}"))
+
+
+def unresolved_of(api_rows: DataFrame, sub_rows: DataFrame) -> DataFrame:
+    """Located rows with none of pincode, district and state."""
+    def none_set(df):
+        cond = None
+        for c in ("pincode", "district", "state"):
+            m = F.col(c).isNull() | (F.col(c) == "")
+            cond = m if cond is None else cond & m
+        return df.where(cond)
+    a = none_set(api_rows).select("requestid", "api_type", "lat", "lng", "created_at")
+    s = none_set(sub_rows).select(
+        F.lit(None).cast("string").alias("requestid"), F.lit(None).cast("string").alias("api_type"),
+        "lat", "lng", F.lit(None).cast("timestamp").alias("created_at"))
+    return a.unionByName(s)
+
+
+def write_unresolved(api_rows: DataFrame, sub_rows: DataFrame, path: str, ws: dt.datetime) -> None:
+    unresolved_of(api_rows, sub_rows).write.mode("overwrite").option("header", True).csv(
+        os.path.join(path, f"window_key={sinks._key_of(ws)}"))
+
+
+def unmatched_survey_summary(rows: DataFrame, sample: int = 10, buckets: int = 64) -> DataFrame:
+    """Per window: submissions with a point but no known survey, and a sample
+    of up to `sample` of their survey ids, bounded in every task (at most
+    `sample` rows per hash bucket by a sorted window, then per window)."""
+    r = rows.where(F.col("lat").isNotNull() & ~F.col("survey_matched"))
+    counts = r.groupBy("window_start").agg(F.count(F.lit(1)).alias("unmatched_count"))
+    b = r.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+    w = Window.partitionBy("window_start", "_b").orderBy("id")
+    few = b.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= sample)
+    samples = few.groupBy("window_start").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("id", "survey_id"))), 1, sample).alias("_s"))
+    return counts.join(samples, "window_start").select(
+        "window_start", "unmatched_count",
+        F.transform("_s", lambda x: x["survey_id"]).alias("sample_survey_ids"))
+
+
 # ---------------------------------------------------------------- scheduled run
 
 class LedgerStore:
@@ -217,9 +254,13 @@ def daily_window_run(spark: SparkSession, folder: str, path: str, as_of: dt.date
             detail = api.enriched_detail(t, start=ws, end=we)
             sinks.write_enriched(spark, detail.select(*api.ENRICHED_COLUMNS, "window_start"),
                                  os.path.join(path, "enriched_api"), [ws])
+            write_rejected(t, os.path.join(path, "rejected_ids"), ws, we)
             sub_rows = subs.enriched_detail(t, start=ws, end=we)
             sinks.insert_new(spark, sub_rows.select(*subs.SUBMISSION_OUTPUT),
                              os.path.join(path, "enriched_submissions"), subs.SUBMISSION_OUTPUT)
+            write_unresolved(detail, sub_rows, os.path.join(path, "unresolved"), ws)
+            (unmatched_survey_summary(subs.submission_rows(t, ws, we))
+             .write.mode("overwrite").parquet(os.path.join(path, "unmatched_surveys", f"window_key={sinks._key_of(ws)}")))
             months = report_months([ws], days, zone)
             all_api = sinks.read_enriched(spark, os.path.join(path, "enriched_api"))
             all_sub = spark.read.parquet(os.path.join(path, "enriched_submissions"))

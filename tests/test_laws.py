@@ -60,10 +60,3 @@ def test_submission_exports_are_distinct(spark, sf001):
     distinct = jobs.enrich_submissions(spark, sf001).distinct().collect()
     assert bag(jobs.insert_new_submissions(spark, sf001).collect()) == bag(distinct)
     assert bag(jobs.streaming_submissions_export(spark, sf001).collect()) == bag(distinct)
-
-
-def test_publish_matches_reports(spark, sf001):
-    published = jobs.publish_reports(spark, sf001)
-    assert published.count() > 0
-    months = {r.month for r in published.select("month").distinct().collect()}
-    assert len(months) >= 3
