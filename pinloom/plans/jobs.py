@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinloom import config
@@ -519,10 +519,11 @@ def boundary_validity_audit(spark, folder):
 
 
 def overlapping_boundaries(spark, folder, cell_deg: float = config.CELL_DEG):
-    """Pairs of areas whose current polygons share interior points: an edge
-    of one properly crosses an edge of the other, or a vertex of one lies
-    strictly inside the other. Candidates meet on shared grid cells with
-    overlapping boxes, so no pair far apart is ever formed."""
+    """Pairs of areas whose current polygons share interior points: the two
+    are the same polygon, an edge of one properly crosses an edge of the
+    other, or a vertex of one lies strictly inside the other. Candidates
+    meet on shared grid cells with overlapping boxes, so no pair far apart
+    is ever formed."""
     t = _t(spark, folder)
     parts = _parts(t).withColumn("_pid", F.xxhash64("aa_id", "part", "rings"))
     cells = spatial._cells(parts, cell_deg).select("cx", "cy", "aa_id", "_pid", "rings", "box")
@@ -533,7 +534,8 @@ def overlapping_boundaries(spark, folder, cell_deg: float = config.CELL_DEG):
             & (a["a_box.miny"] < b["b_box.maxy"]) & (b["b_box.miny"] < a["a_box.maxy"]))
     cand = (a.join(b, cond).dropDuplicates(["a__pid", "b__pid"])
             .select("a_aa_id", "b_aa_id", "a_rings", "b_rings"))
-    hit = cand.where(_vertex_inside("a_rings", "b_rings") | _vertex_inside("b_rings", "a_rings")
+    hit = cand.where((F.col("a_rings") == F.col("b_rings"))
+                     | _vertex_inside("a_rings", "b_rings") | _vertex_inside("b_rings", "a_rings")
                      | _edges_cross("a_rings", "b_rings"))
     return hit.select(F.col("a_aa_id").alias("area_a"), F.col("b_aa_id").alias("area_b")).distinct()
 

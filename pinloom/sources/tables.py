@@ -8,7 +8,6 @@ pushes the time and endpoint predicates into the Parquet reader.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +23,26 @@ SESSION_COLUMNS = ["id", "session_id", "api_type", "path", "query_string",
 SUBMISSION_COLUMNS = ["id", "content", "survey_id", "server_created_at"]
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'file', 'dir' or None, through the Hadoop file system of the path, so
+    local folders, HDFS and object stores behave alike."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    return "dir" if fs.getFileStatus(jpath).isDirectory() else "file"
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of one input table: `<name>.parquet` (file or folder) or `<name>/`."""
+    for candidate in (f"{folder.rstrip('/')}/{name}.parquet", f"{folder.rstrip('/')}/{name}"):
+        if path_kind(spark, candidate) is not None:
+            return candidate
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table of a folder: `<name>.parquet` (file or folder) or `<name>/`."""
-    for candidate in (os.path.join(folder, f"{name}.parquet"), os.path.join(folder, name)):
-        if os.path.exists(candidate):
-            return spark.read.parquet(candidate)
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 class Tables:
