@@ -75,6 +75,11 @@ FALLBACK_RADIUS_M = 500.0
 # Grid cell of the spatial joins, in degrees.
 CELL_DEG = 0.1
 
+# A request id logged more often than this is spread over this many salts
+# in the request-response join.
+HOT_KEY_ROWS = 100_000
+HOT_KEY_SALTS = 32
+
 # Row bound below which a dimension-side table is broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinloom import config
 from pinloom.functions import payload, points, text, urls
 
 
@@ -19,23 +20,35 @@ UNION_COLUMNS = ["id", "requestid", "api_type", "api_version", "bunit_id", "tena
                  "session_id", "searched_latitude", "searched_longitude", "source"]
 
 
-def attach_responses(requests: DataFrame, responses: DataFrame,
-                     partitions: int | None = None) -> DataFrame:
+def attach_responses(requests: DataFrame, responses: DataFrame, partitions: int | None = None,
+                     hot_rows: int = config.HOT_KEY_ROWS, salts: int = config.HOT_KEY_SALTS) -> DataFrame:
     """Left join of requests to every response of their request id, with no
     time bound; a null request id matches nothing.
 
     Both sides grow with the logs, so both are hash-partitioned on the
     request id into the session's shuffle partition count (or `partitions`)
     and joined there; the CPU-heavy parsing that follows runs in those
-    partitions, which AQE leaves at the requested number."""
+    partitions, which AQE leaves at the requested number. A request id
+    logged more than `hot_rows` times is spread over `salts` partitions, its
+    responses copied to each; the hot ids are found by a partial count and
+    broadcast (at most rows / hot_rows of them)."""
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     resp = responses.select(
         "requestid", F.col("data").alias("response_data"),
         F.col("created_at").alias("response_created_at")).where(F.col("requestid").isNotNull())
-    keyed = requests.where(F.col("requestid").isNotNull()).repartition(n, "requestid")
-    right = resp.repartition(n, "requestid")
-    joined = keyed.join(right, "requestid", "left").select(
-        *[c for c in requests.columns], "response_data", "response_created_at")
+    keyed = requests.where(F.col("requestid").isNotNull())
+    hot = F.broadcast(keyed.groupBy("requestid").count().where(F.col("count") > hot_rows)
+                      .select("requestid", F.lit(True).alias("_hot")))
+    keyed = (keyed.join(hot, "requestid", "left")
+             .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("id"), F.lit(salts)))
+                         .otherwise(F.lit(0)).cast("int")).drop("_hot"))
+    resp = (resp.join(hot, "requestid", "left")
+            .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                           .otherwise(F.array(F.lit(0)))))
+            .drop("_hot"))
+    joined = (keyed.repartition(n, "requestid", "_salt")
+              .join(resp.repartition(n, "requestid", "_salt"), ["requestid", "_salt"], "left")
+              .select(*[c for c in requests.columns], "response_data", "response_created_at"))
     # Rows without a request id match nothing; they skip the shuffle so that
     # many of them cannot pile up in the partition of the null key.
     unkeyed = (requests.where(F.col("requestid").isNull())

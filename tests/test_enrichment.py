@@ -163,3 +163,18 @@ def test_active_boundaries_filters(spark):
                               "aa_id long, geom string, aa_order int, to_date timestamp")
     got = sorted(r["geom"] for r in src.active_boundaries(b, areas).collect())
     assert got == ["g1", "g1b"]
+
+
+def test_hot_request_ids_are_salted_without_changing_rows(spark):
+    # made-up logs: one request id carries most rows, plus a response without a request
+    req = spark.range(0, 5000).select(
+        "id", F.when(F.col("id") < 3000, F.lit("hot")).otherwise(
+            F.concat(F.lit("r"), F.col("id").cast("string"))).alias("requestid"),
+        F.lit("a").alias("api_type"))
+    resp = spark.createDataFrame([("hot", "d1", None), ("hot", "d2", None), ("r4000", "d3", None),
+                                  ("orphan", "d4", None)], "requestid string, data string, created_at timestamp")
+    salted = logs.attach_responses(req, resp, hot_rows=100, salts=8)
+    plain = logs.attach_responses(req, resp, hot_rows=10_000_000)
+    key = ["id", "requestid", "response_data"]
+    assert sorted(salted.select(*key).collect()) == sorted(plain.select(*key).collect())
+    assert salted.where(F.col("requestid") == "hot").count() == 6000
