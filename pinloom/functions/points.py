@@ -50,15 +50,13 @@ def first_pair(value: Column) -> Column:
     """First coordinate pair of a waypoint list, as (lat, lng), unvalidated.
 
     The list splits on '|' and ';'; '+' reads as a space; the first fragment
-    holding two numbers decides, even when that pair is invalid."""
-    frags = F.split(value, r"[|;]")
-    matches = F.filter(
-        F.transform(frags, lambda f: F.regexp_extract(F.translate(f, "+", " "), PAIR_RE, 0)),
-        lambda m: m != "",
-    )
-    return F.try_element_at(F.transform(F.slice(matches, 1, 1), lambda m: point(
-        F.regexp_extract(m, PAIR_RE, 1).try_cast("double"),
-        F.regexp_extract(m, PAIR_RE, 2).try_cast("double"))), F.lit(1))
+    holding two numbers decides, even when that pair is invalid. A pair
+    cannot span a separator, so the first fragment with a pair holds the
+    leftmost pair of the whole value, which one regular expression finds."""
+    def read(t):
+        return let(F.regexp_extract(t, PAIR_RE, 1), lambda a: F.when(
+            a != "", point(a.try_cast("double"), F.regexp_extract(t, PAIR_RE, 2).try_cast("double"))))
+    return let(F.translate(value, "+", " "), read)
 
 
 def wkt_point(text: Column) -> Column:

@@ -21,9 +21,11 @@ def url_text(path: Column, query_string: Column) -> Column:
 
 
 def _decode(c: Column) -> Column:
-    # '+' and %XX decode; a '%' that starts no escape stays as it is.
+    # '+' and %XX decode; a '%' that starts no escape stays as it is. Text
+    # with neither character is returned as it is.
     escaped = F.regexp_replace(c, r"%(?![0-9A-Fa-f]{2})", "%25")
-    return F.coalesce(F.try_url_decode(escaped), c)
+    return F.when((F.instr(c, "%") > 0) | (F.instr(c, "+") > 0),
+                  F.coalesce(F.try_url_decode(escaped), c)).otherwise(c)
 
 
 def url_query(url: Column) -> Column:
@@ -39,13 +41,13 @@ def url_path_part(url: Column) -> Column:
 def params(url: Column) -> Column:
     """Ordered decoded parameters; pairs without '=' or with an empty value vanish."""
     parts = F.split(F.coalesce(url_query(url), F.lit("")), "&")
-    kept = F.filter(parts, lambda p: F.regexp_extract(p, r"(?s)^[^=]*=(.+)$", 1) != "")
+    kept = F.filter(parts, lambda p: (F.instr(p, "=") > 0) & (F.instr(p, "=") < F.length(p)))
     return F.transform(
         kept,
         lambda p, i: F.struct(
             (i + 1).cast("int").alias("position"),
             _decode(F.substring_index(p, "=", 1)).alias("key"),
-            _decode(F.regexp_extract(p, r"(?s)^[^=]*=(.+)$", 1)).alias("value"),
+            _decode(F.substring(p, F.instr(p, "=") + 1, F.length(p))).alias("value"),
         ),
     )
 
