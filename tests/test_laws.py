@@ -60,3 +60,15 @@ def test_submission_exports_are_distinct(spark, sf001):
     distinct = jobs.enrich_submissions(spark, sf001).distinct().collect()
     assert bag(jobs.insert_new_submissions(spark, sf001).collect()) == bag(distinct)
     assert bag(jobs.streaming_submissions_export(spark, sf001).collect()) == bag(distinct)
+
+
+def test_streaming_restart_adds_nothing(spark, sf001, tmp_path):
+    from pinloom.streaming import loads
+    path = str(tmp_path / "stream")
+    first = bag(loads.incremental_load(spark, sf001, path).collect())
+    again = bag(loads.incremental_load(spark, sf001, path).collect())
+    assert first == again
+    subs_path = str(tmp_path / "subs")
+    a = bag(loads.streaming_submissions_export(spark, sf001, subs_path).collect())
+    b = bag(loads.streaming_submissions_export(spark, sf001, subs_path).collect())
+    assert a == b
