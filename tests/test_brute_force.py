@@ -9,6 +9,8 @@ import re
 from urllib.parse import parse_qsl
 
 import pyarrow.parquet as pq
+import pytest
+
 from pinloom.plans import jobs
 
 
@@ -191,3 +193,56 @@ def test_nearest_join_distances_are_geodesic(spark, sf001):
     for r in rows[:20]:
         ref = min(_boundary_distance(p, r["lat"], r["lng"]) for p in polys[r["area_id"]])
         assert abs(r["distance_m"] - ref) <= max(1.0, 0.005 * ref), (r, ref)
+
+
+_STRICT = re.compile(r"^\s*([0-9]{6})(?:\s*[-–]\s*.*)?\s*$")
+_LOOSE = re.compile(r"(?<!\w)([0-9]{6})(?!\w)")
+
+
+def _clean_name(name):
+    out = re.sub(r"^[0-9]{6}\s*[-–]?\s*", "", name.strip()).strip()
+    return out or None
+
+
+def _fold(chain):
+    pin = dist = state = None
+    for node in chain:
+        name = (node["display_name"] or "").strip()
+        lvl = node["aa_order"]
+        strict = _STRICT.match(name)
+        if pin is None and (lvl == 55 or strict):
+            m = strict or _LOOSE.search(name)
+            pin = m.group(1) if m else None
+            continue
+        if pin is None:
+            continue
+        if lvl == 8 and dist is None:
+            dist = _clean_name(name)
+        elif lvl == 9:
+            state = _clean_name(name)
+            break
+        elif lvl is None and dist is None and name:
+            dist = _clean_name(name)
+        elif lvl is None and dist is not None:
+            state = _clean_name(name)
+            break
+    return (pin, dist, state) if pin else (None, None, None)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_area_triplets_match_python_walk(spark, sf001, which):
+    folder = sf001 if which == "sf0.01" else sf001.replace("sf0.01", "odd")
+    areas = _table(folder, "areas")
+    current = {a["id"]: a for a in areas if a["to_date"] is None}
+    want = {}
+    for a in current.values():
+        if a["aa_order"] != 55:
+            continue
+        chain, node = [a], a
+        while len(chain) < 10 and node["parent_id"] is not None and node["parent_id"] in current:
+            node = current[node["parent_id"]]
+            chain.append(node)
+        want[a["id"]] = _fold(chain)
+    got = {r["area_id"]: (r["pincode"], r["district"], r["state"])
+           for r in jobs.area_triplets(spark, folder).collect()}
+    assert got == want
