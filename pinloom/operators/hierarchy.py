@@ -16,9 +16,6 @@ from pinloom.functions import text
 from pinloom.functions.points import let as points_let
 from pinloom.operators.common import broadcast_if_bounded
 
-NODE_COLUMNS = ["node_id", "display_name", "aa_order", "parent_id"]
-
-
 def current_areas(areas: DataFrame) -> DataFrame:
     cur = areas if "to_date" not in areas.columns else areas.where(F.col("to_date").isNull())
     return cur.select(F.col("id").alias("node_id"), "display_name", "aa_order", "parent_id")

@@ -15,7 +15,6 @@ from pinloom import config
 from pinloom.functions import text, timecols
 from pinloom.operators.common import broadcast_if_bounded
 
-LEVELS = ("pincode", "district", "state")
 REPORT_COLUMNS = ["month", "report_group", "level", "pincode", "district", "state",
                   "hit_count", "submission_count", "position"]
 

@@ -13,6 +13,7 @@ from pinloom.sources import tables as src
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 1, 20, tzinfo=UTC)
 
+# Made-up log rows, areas and polygons for the test.
 UNION_SCHEMA = ("id long, requestid string, api_type string, api_version string, bunit_id long, "
                 "tenant_id string, path string, query_string string, created_at timestamp, status string, "
                 "response_data string, response_created_at timestamp, session_id string, "

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pinloom.functions import payload, points, text, urls
 
+# Made-up request URLs, payloads and survey texts for the test.
 URL_CASES = [
     ("/x?lat=12.9&lng=77.5", (12.9, 77.5)),
     ("/x?LATITUDE=12.9&Lon=77.5", (12.9, 77.5)),

@@ -15,6 +15,7 @@ from pinloom.sources import sinks
 UTC = dt.timezone.utc
 IST = dt.timezone(dt.timedelta(hours=5, minutes=30))
 
+# Made-up enriched rows, groups and ledgers for the test.
 ENRICHED = ("bunit_id long, tenant_id string, api_type string, api_version string, latitude double, "
             "longitude double, state string, district string, pincode string, address string, created_at timestamp")
 
