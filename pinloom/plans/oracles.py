@@ -136,6 +136,75 @@ j AS (SELECT coalesce(r.requestid, s.requestid) AS requestid,
 SELECT * FROM j WHERE request_rows > 1 OR repeated_responses > 0
 """
 
+ATTACH_SURVEYS_SQL = f"""
+SELECT s.id, CAST(s.content AS VARCHAR) AS content, s.survey_id, s.server_created_at, v.name,
+       CAST(v.bunit_id AS VARCHAR) AS bunit_id, v.id IS NOT NULL AS survey_matched
+FROM submissions s LEFT JOIN surveys v ON v.id = s.survey_id
+WHERE s.server_created_at >= {_ANCHOR}
+"""
+
+LATE_RESPONSE_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT requestid, api_type,
+    {_ANCHOR} + to_seconds(CAST(floor((epoch_us(created_at) - epoch_us({_ANCHOR})) / 259200000000.0) AS BIGINT) * 259200) AS window_start
+  FROM request_logs WHERE created_at >= {_ANCHOR} AND api_type IN ({_ALLOWED}))
+SELECT r.window_start, r.api_type, CAST(count(DISTINCT r.requestid) AS BIGINT) AS requests,
+  CAST(count(s.created_at) AS BIGINT) AS responses,
+  CAST(count(*) FILTER (WHERE s.created_at >= r.window_start + INTERVAL 3 DAY) AS BIGINT) AS late_responses
+FROM r LEFT JOIN response_logs s ON s.requestid = r.requestid
+GROUP BY r.window_start, r.api_type
+"""
+
+ROWS_IN_LAST_SUCCESS_SQL = """
+WITH w AS (SELECT window_start, window_end FROM window_ledger
+           WHERE pipeline_name = 'api_enrichment' AND status = 'SUCCESS'
+           ORDER BY window_end DESC LIMIT 1)
+SELECT s.id, CAST(s.content AS VARCHAR) AS content, s.survey_id, s.server_created_at
+FROM submissions s, w
+WHERE timezone('UTC', s.server_created_at) + INTERVAL 330 MINUTE >= w.window_start
+  AND timezone('UTC', s.server_created_at) + INTERVAL 330 MINUTE < w.window_end
+"""
+
+
+def _is_error(data: str) -> str:
+    """SQL for: the payload is a JSON object whose top-level status string,
+    trimmed and lower-cased, is a failure spelling (invalid JSON is not)."""
+    j = f"(CASE WHEN json_valid({data}) THEN {data} END)"
+    return (f"coalesce(json_type({j}) = 'OBJECT' AND json_type({j}, '$.status') = 'VARCHAR' "
+            f"AND lower(trim(json_extract_string({j}, '$.status'))) IN ('failure', 'failed', 'error', 'err'), false)")
+
+
+API_ERROR_RATES_SQL = f"""
+WITH e AS (SELECT requestid, max(CASE WHEN {_is_error('data')} THEN 1 ELSE 0 END) AS err
+           FROM response_logs WHERE requestid IS NOT NULL GROUP BY requestid)
+SELECT CAST(timezone('UTC', r.created_at) + INTERVAL 330 MINUTE AS DATE) AS day, r.api_type,
+  CAST(count(*) AS BIGINT) AS requests,
+  CAST(count(*) FILTER (WHERE e.err = 1) AS BIGINT) AS error_requests,
+  CAST(count(*) FILTER (WHERE e.requestid IS NULL) AS BIGINT) AS no_response
+FROM request_logs r LEFT JOIN e ON e.requestid = r.requestid
+WHERE r.api_type IN ({_ALLOWED}) AND r.created_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+FLAG_ERRORS_SQL = f"""
+SELECT r.id, r.requestid, s.created_at AS response_created_at,
+  {_is_error('s.data')} AS is_error
+FROM request_logs r LEFT JOIN response_logs s ON s.requestid = r.requestid
+WHERE r.created_at >= {_ANCHOR} AND r.api_type IN ({_ALLOWED})
+"""
+
+AREA_ANCESTORS_SQL = """
+WITH RECURSIVE cur AS (SELECT id, parent_id, display_name, aa_order FROM areas WHERE to_date IS NULL),
+chain AS (
+  SELECT id AS start_id, 1 AS depth, id AS node_id, parent_id, display_name, aa_order
+  FROM cur WHERE aa_order = 55
+  UNION ALL
+  SELECT c.start_id, c.depth + 1, a.id, a.parent_id, a.display_name, a.aa_order
+  FROM chain c JOIN cur a ON a.id = c.parent_id
+  WHERE c.depth < 10)
+SELECT start_id, CAST(depth AS INTEGER) AS depth, node_id, display_name, aa_order FROM chain
+"""
+
 ORACLES = {
     "scan_requests": SCAN_REQUESTS_SQL,
     "scan_sessions": SCAN_SESSIONS_SQL,
@@ -150,4 +219,10 @@ ORACLES = {
     "touched_months": TOUCHED_MONTHS_SQL,
     "window_progress": WINDOW_PROGRESS_SQL,
     "duplicate_request_audit": DUPLICATE_REQUEST_AUDIT_SQL,
+    "attach_surveys": ATTACH_SURVEYS_SQL,
+    "late_response_audit": LATE_RESPONSE_AUDIT_SQL,
+    "rows_in_last_success": ROWS_IN_LAST_SUCCESS_SQL,
+    "api_error_rates": API_ERROR_RATES_SQL,
+    "flag_errors": FLAG_ERRORS_SQL,
+    "area_ancestors": AREA_ANCESTORS_SQL,
 }
