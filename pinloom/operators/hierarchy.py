@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pinloom import config
 from pinloom.functions import text
+from pinloom.functions.cache import per_context
 from pinloom.functions.points import let as points_let
 from pinloom.operators.common import broadcast_if_bounded
 
@@ -119,8 +120,9 @@ def _node_struct(n: F.Column) -> F.Column:
 def fold_chains(chains: DataFrame, key: str, start_pincode: str | None = None) -> DataFrame:
     """(key, pincode, district, state) per chain of `chain_arrays`; no pincode
     gives all three null."""
-    nodes = F.transform(F.col("nodes"), _node_struct)
-    folded = chains.withColumn("_s", _fold(nodes, F.col(start_pincode) if start_pincode else None))
+    fold = _fold_from_pincode() if start_pincode else _fold_from_start()
+    folded = chains.withColumn("_pin_start_", F.col(start_pincode) if start_pincode else F.lit(None).cast("string")) \
+        .withColumn("_s", fold).drop("_pin_start_")
     pin = F.col("_s.pincode")
     return folded.select(
         key, pin.alias("pincode"),
@@ -128,6 +130,16 @@ def fold_chains(chains: DataFrame, key: str, start_pincode: str | None = None) -
         F.when(pin.isNotNull(), F.col("_s.state")).alias("state"))
 
 
+@per_context
+def _fold_from_start() -> F.Column:
+    return _fold(F.transform(F.col("nodes"), _node_struct), None)
+
+
+@per_context
+def _fold_from_pincode() -> F.Column:
+    return _fold(F.transform(F.col("nodes"), _node_struct), F.col("_pin_start_"))
+
+
 def area_triplets(areas: DataFrame, max_depth: int = config.MAX_CHAIN_DEPTH) -> DataFrame:
     """(area_id, pincode, district, state) of every current pincode-level area."""
     starts = (current_areas(areas).where(F.col("aa_order") == config.LEVEL_PINCODE)

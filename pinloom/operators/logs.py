@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pinloom import config
 from pinloom.functions import payload, points, text, urls
+from pinloom.functions.cache import per_context
 
 
 UNION_COLUMNS = ["id", "requestid", "api_type", "api_version", "bunit_id", "tenant_id", "path",
@@ -76,21 +77,32 @@ def parse_rows(rows: DataFrame) -> DataFrame:
     - `src_pincode` ... `src_address`: response fields unless the call
       failed, else the URL's, per field.
     """
+    c = _parse_columns()
+    df = rows.select("*", c["url"])
+    df = df.select("*", c["params"])
+    df = df.select("*", c["firsts"])
+    df = df.withColumn("_pay", c["pay"])
+    df = df.select("*", c["candidates"])
+    df = df.select("*", c["point"])
+    df = df.select("*", *c["final"])
+    return (df.drop("_url", "_firsts", "_pay", "_uf", "_from")
+            .withColumnRenamed("_params", "url_params"))
+
+
+@per_context
+def _parse_columns() -> dict:
+    """The expressions of `parse_rows`, built once per Spark context."""
     url = urls.url_text(F.col("path"), F.col("query_string"))
-    df = lateral(rows, _url=url)
-    df = lateral(df, _params=urls.params(F.col("_url")))
-    df = lateral(df, _firsts=urls.first_values(F.col("_params")))
-    df = df.withColumn("_pay", payload.scan(F.col("response_data")))
     is_error = F.coalesce(F.col("_pay.is_error"), F.lit(False))
     resp = F.when(~is_error & F.col("_pay.lat").isNotNull(),
                   points.point(F.col("_pay.lat"), F.col("_pay.lng")))
     session = F.when(F.col("searched_latitude").isNotNull() & F.col("searched_longitude").isNotNull(),
                      points.point(F.col("searched_latitude"), F.col("searched_longitude")))
-    df = lateral(df, is_error=is_error,
-                 req_point=urls.url_point(F.col("_firsts")),
-                 dir_point=urls.directions_origin(F.col("_url"), F.col("_params")),
-                 resp_point=resp, session_point=session,
-                 _uf=urls.url_fields(F.col("_firsts")))
+    candidates = _lateral_column(is_error=is_error,
+                                 req_point=urls.url_point(F.col("_firsts")),
+                                 dir_point=urls.directions_origin(F.col("_url"), F.col("_params")),
+                                 resp_point=resp, session_point=session,
+                                 _uf=urls.url_fields(F.col("_firsts")))
     directions = F.coalesce(F.lower(F.col("api_type")).endswith("/directions.json"), F.lit(False))
     rp, dp, pp, sp = (F.col("req_point"), F.col("dir_point"), F.col("resp_point"),
                       F.col("session_point"))
@@ -101,24 +113,32 @@ def parse_rows(rows: DataFrame) -> DataFrame:
               .when(directions, F.when(dp.isNotNull(), "directions")
                     .when(rp.isNotNull(), "request").when(pp.isNotNull(), "response"))
               .otherwise(F.when(pp.isNotNull(), "response").when(rp.isNotNull(), "request")))
-    df = lateral(df, point=points.valid_or_null(chosen), _from=source)
-    final = F.col("point")
-    err = F.col("is_error")
-    df = (df.withColumn("point_from", F.when(final.isNotNull(), F.col("_from")))
-          .withColumn("outcome", F.when(final.isNotNull(), "kept")
-                      .when(err, "dropped_error").otherwise("dropped_no_latlong")))
+    final, err = F.col("point"), F.col("is_error")
+    out = [F.when(final.isNotNull(), F.col("_from")).alias("point_from"),
+           F.when(final.isNotNull(), "kept").when(err, "dropped_error")
+           .otherwise("dropped_no_latlong").alias("outcome")]
     for field in ("pincode", "district", "state", "address"):
-        resp_val = F.when(~err, F.col(f"_pay.{field}"))
-        df = df.withColumn(f"src_{field}", F.coalesce(resp_val, F.col(f"_uf.{field}")))
-    return (df.drop("_url", "_firsts", "_pay", "_uf", "_from")
-            .withColumnRenamed("_params", "url_params"))
+        out.append(F.coalesce(F.when(~err, F.col(f"_pay.{field}")), F.col(f"_uf.{field}")).alias(f"src_{field}"))
+    return {
+        "url": _lateral_column(_url=url),
+        "params": _lateral_column(_params=urls.params(F.col("_url"))),
+        "firsts": _lateral_column(_firsts=urls.first_values(F.col("_params"))),
+        "pay": payload.scan(F.col("response_data")),
+        "candidates": candidates,
+        "point": _lateral_column(point=points.valid_or_null(chosen), _from=source),
+        "final": out,
+    }
+
+
+def _lateral_column(**cols) -> F.Column:
+    return F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()])))
 
 
 def lateral(df: DataFrame, **cols) -> DataFrame:
     """Adds columns through a one-row lateral view, so each is computed once
     per row even where later expressions refer to it many times (the
     optimizer does not copy a generator's expressions into its consumers)."""
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+    return df.select("*", _lateral_column(**cols))
 
 
 def brand_and_version(df: DataFrame) -> DataFrame:

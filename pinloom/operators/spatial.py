@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pinloom import config
 from pinloom.functions import geometry
+from pinloom.functions.cache import per_context
 from pinloom.operators.common import broadcast_if_bounded
 
 # Vertex bound of a broadcast polygon-cell table (16 bytes per vertex).
@@ -61,18 +62,23 @@ def contains_join(pts: DataFrame, cells: DataFrame, cell_deg: float = config.CEL
 
     `cells` comes from `contain_cells` with the same cell size. Returns the
     point columns, area_id and match_type ('exact' or null)."""
-    p = pts.select(lat, lng).withColumn("_cx", _cell(F.col(lng), cell_deg)).withColumn(
-        "_cy", _cell(F.col(lat), cell_deg))
-    px, py = F.col(lng), F.col(lat)
-    cond = ((p["_cx"] == cells["cx"]) & (p["_cy"] == cells["cy"])
-            & px.between(cells["box.minx"], cells["box.maxx"])
-            & py.between(cells["box.miny"], cells["box.maxy"])
-            & geometry.contains(cells["rings"], px, py))
-    hit = p.join(cells, cond, "left")
+    p = pts.select(F.col(lat).alias("_py"), F.col(lng).alias("_px")).withColumn(
+        "_cx", _cell(F.col("_px"), cell_deg)).withColumn("_cy", _cell(F.col("_py"), cell_deg))
+    hit = p.join(cells, _contains_condition(), "left").withColumnRenamed(
+        "_py", lat).withColumnRenamed("_px", lng)
     return (hit.groupBy(lat, lng).agg(F.min("_aa").alias("area_id"))
             .withColumn("match_type", F.when(F.col("area_id").isNotNull(), F.lit("exact"))))
 
 
+@per_context
+def _contains_condition() -> F.Column:
+    px, py = F.col("_px"), F.col("_py")
+    return ((F.col("_cx") == F.col("cx")) & (F.col("_cy") == F.col("cy"))
+            & px.between(F.col("box.minx"), F.col("box.maxx"))
+            & py.between(F.col("box.miny"), F.col("box.maxy"))
+            & geometry.contains(F.col("rings"), px, py))
+
+
 def near_cells(parts: DataFrame, radius_m: float = config.FALLBACK_RADIUS_M,
                cell_deg: float = config.CELL_DEG) -> DataFrame:
     """Polygon parts per grid cell of their box padded by the radius."""
@@ -91,15 +97,11 @@ def nearest_join(pts: DataFrame, cells: DataFrame, radius_m: float = config.FALL
     `cells` comes from `near_cells` with the same radius and cell size. Ties
     go to the lowest aa_id. Returns the point columns, area_id, distance_m
     and match_type ('buffer' or null)."""
-    p = pts.select(lat, lng).withColumn("_cx", _cell(F.col(lng), cell_deg)).withColumn(
-        "_cy", _cell(F.col(lat), cell_deg))
-    px, py = F.col(lng), F.col(lat)
-    cond = ((p["_cx"] == cells["cx"]) & (p["_cy"] == cells["cy"])
-            & px.between(cells["box.minx"] - cells["_plng"], cells["box.maxx"] + cells["_plng"])
-            & py.between(cells["box.miny"] - cells["_plat"], cells["box.maxy"] + cells["_plat"]))
-    cand = (p.join(cells, cond, "left")
-            .withColumn("_d", F.when(F.col("_aa").isNotNull(),
-                                     geometry.boundary_distance_m(F.col("rings"), px, py))))
+    p = pts.select(F.col(lat).alias("_py"), F.col(lng).alias("_px")).withColumn(
+        "_cx", _cell(F.col("_px"), cell_deg)).withColumn("_cy", _cell(F.col("_py"), cell_deg))
+    near_cond, dist = _nearest_columns()
+    cand = (p.join(cells, near_cond, "left").withColumn("_d", dist)
+            .withColumnRenamed("_py", lat).withColumnRenamed("_px", lng))
     near = F.when(F.col("_d") <= F.lit(radius_m), F.struct(F.col("_d").alias("d"), F.col("_aa").alias("a")))
     best = cand.groupBy(lat, lng).agg(F.min(near).alias("_best"))
     return best.select(
@@ -107,6 +109,16 @@ def nearest_join(pts: DataFrame, cells: DataFrame, radius_m: float = config.FALL
         F.when(F.col("_best").isNotNull(), F.lit("buffer")).alias("match_type"))
 
 
+@per_context
+def _nearest_columns():
+    px, py = F.col("_px"), F.col("_py")
+    cond = ((F.col("_cx") == F.col("cx")) & (F.col("_cy") == F.col("cy"))
+            & px.between(F.col("box.minx") - F.col("_plng"), F.col("box.maxx") + F.col("_plng"))
+            & py.between(F.col("box.miny") - F.col("_plat"), F.col("box.maxy") + F.col("_plat")))
+    dist = F.when(F.col("_aa").isNotNull(), geometry.boundary_distance_m(F.col("rings"), px, py))
+    return cond, dist
+
+
 def locate_points(rows: DataFrame, cells: DataFrame, near: DataFrame | None = None,
                   radius_m: float = 0.0, cell_deg: float = config.CELL_DEG) -> DataFrame:
     """Looks each row's point up once per distinct point rounded to 6 decimals

@@ -64,16 +64,18 @@ def parsed_rows(t, **kw) -> DataFrame:
 def polygon_parts(t) -> DataFrame:
     """Valid parts of the active boundaries, kept for every job of `t`."""
     return t.memo("parts", lambda: spatial.polygon_parts(
-        src.active_boundaries(t.boundaries, t.areas)), persist=True)
+        src.active_boundaries(t.boundaries, t.areas)), persist=True, dims=("areas", "boundaries"))
 
 
 def contain_cells(t, cell_deg: float = config.CELL_DEG) -> DataFrame:
-    return t.memo(f"cells:{cell_deg}", lambda: spatial.contain_cells(polygon_parts(t), cell_deg))
+    return t.memo(f"cells:{cell_deg}", lambda: spatial.contain_cells(polygon_parts(t), cell_deg),
+                  dims=("areas", "boundaries"))
 
 
 def near_cells(t, radius_m: float, cell_deg: float = config.CELL_DEG) -> DataFrame:
     return t.memo(f"near:{radius_m}:{cell_deg}",
-                  lambda: spatial.near_cells(polygon_parts(t), radius_m, cell_deg))
+                  lambda: spatial.near_cells(polygon_parts(t), radius_m, cell_deg),
+                  dims=("areas", "boundaries"))
 
 
 def triplets(t) -> DataFrame:
@@ -83,7 +85,7 @@ def triplets(t) -> DataFrame:
             "area_id", F.col("pincode").alias("geo_pincode"),
             F.col("district").alias("geo_district"), F.col("state").alias("geo_state"))
         return broadcast_if_bounded(trip.persist(StorageLevel.MEMORY_AND_DISK))
-    return t.memo("triplets", build)
+    return t.memo("triplets", build, dims=("areas",))
 
 
 def resolve_areas(rows: DataFrame, t, radius_m: float = 0.0,
