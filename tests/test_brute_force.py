@@ -246,3 +246,52 @@ def test_area_triplets_match_python_walk(spark, sf001, which):
     got = {r["area_id"]: (r["pincode"], r["district"], r["state"])
            for r in jobs.area_triplets(spark, folder).collect()}
     assert got == want
+
+
+def test_hierarchy_audit_matches_python(spark, sf001):
+    folder = sf001.replace("sf0.01", "odd")
+    areas = _table(folder, "areas")
+    by_id = {a["id"]: a for a in areas}
+    current = {a["id"]: a for a in areas if a["to_date"] is None}
+    want = {}
+    for a in current.values():
+        if a["aa_order"] != 55:
+            continue
+        chain, node = [a], a
+        while len(chain) < 10 and node["parent_id"] is not None and node["parent_id"] in current:
+            node = current[node["parent_id"]]
+            chain.append(node)
+        issues = set()
+        last = chain[-1]
+        if len(chain) < 10 and last["parent_id"] is not None:
+            issues.add("missing_parent" if last["parent_id"] not in by_id else "retired_parent")
+        if len(chain) >= 10:
+            issues.add("depth_limit")
+        for name, value in zip(("no_pincode", "no_district", "no_state"), _fold(chain)):
+            if value is None:
+                issues.add(name)
+        if issues:
+            want[a["id"]] = (len(chain), sorted(issues))
+    got = {r["area_id"]: (r["chain_length"], list(r["issues"]))
+           for r in jobs.hierarchy_integrity_audit(spark, folder).collect()}
+    assert got == want
+
+
+def test_boundary_audit_matches_python(spark, sf001):
+    folder = sf001.replace("sf0.01", "odd")
+    cur55 = {a["id"] for a in _table(folder, "areas") if a["to_date"] is None and a["aa_order"] == 55}
+    want = Counter()
+    for b in _table(folder, "boundaries"):
+        issues = []
+        if _parse(b["geom"]) is None:
+            issues.append("bad_wkt")
+        if b["to_date"] is not None:
+            issues.append("retired")
+        if b["aa_order"] != 55:
+            issues.append("level_not_55")
+        if b["aa_id"] not in cur55:
+            issues.append("area_not_current")
+        if issues:
+            want[(b["aa_id"], tuple(sorted(issues)))] += 1
+    got = Counter((r["aa_id"], tuple(r["issues"])) for r in jobs.boundary_validity_audit(spark, folder).collect())
+    assert got == want
