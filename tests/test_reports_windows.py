@@ -133,3 +133,28 @@ def test_publish_replaces_whole_months(spark):
     back = sinks.read_reports(spark, path).collect()
     assert [(r.report_group, r.hit_count) for r in back] == [("latlong", 3)]
     assert not os.path.exists(os.path.join(path, "month=2026-02-01", "report_group=g1"))
+
+
+def test_ledger_upsert_replaces_equal_keys(spark):
+    j1, j4, j7 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 4), dt.datetime(2026, 1, 7)
+    old = _ledger(spark, [("p", j1, j4, 5, "RUNNING"), ("p", j4, j7, 9, "SUCCESS"), ("q", j1, j4, 1, "FAILED")])
+    new = _ledger(spark, [("p", j1, j4, 40, "SUCCESS")])
+    got = sorted((r.pipeline_name, r.window_start.day, r.last_processed_id, r.status)
+                 for r in windows.upsert_ledger(old, new).collect())
+    assert got == [("p", 1, 40, "SUCCESS"), ("p", 4, 9, "SUCCESS"), ("q", 1, 1, "FAILED")]
+
+
+def test_window_rows_use_wall_clock_bounds(spark):
+    req = spark.createDataFrame(
+        [(1, "/v3/geocode.json", dt.datetime(2026, 1, 16, 18, 30, tzinfo=UTC)),
+         (7, "/v3/geocode.json", dt.datetime(2026, 1, 19, 18, 29, tzinfo=UTC)),
+         (9, "/v3/static_map.png", dt.datetime(2026, 1, 17, tzinfo=UTC)),
+         (3, "/v3/geocode.json", dt.datetime(2026, 1, 19, 18, 30, tzinfo=UTC))],
+        "id long, api_type string, created_at timestamp")
+    req = req.select("id", F.lit("r").alias("requestid"), "api_type", F.lit(None).cast("string").alias("api_version"),
+                     F.lit(None).cast("long").alias("bunit_id"), F.lit(None).cast("string").alias("tenant_id"),
+                     F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("query_string"),
+                     "created_at", F.lit(None).cast("string").alias("status"))
+    got = sorted((r.window_start, r.window_end, r.last_processed_id) for r in windows.window_rows(req).collect())
+    assert got == [(dt.datetime(2026, 1, 17), dt.datetime(2026, 1, 20), 7),
+                   (dt.datetime(2026, 1, 20), dt.datetime(2026, 1, 23), 3)]
