@@ -72,3 +72,22 @@ def test_streaming_restart_adds_nothing(spark, sf001, tmp_path):
     a = bag(loads.streaming_submissions_export(spark, sf001, subs_path).collect())
     b = bag(loads.streaming_submissions_export(spark, sf001, subs_path).collect())
     assert a == b
+
+
+def test_unmatched_survey_samples_come_from_their_window(spark, sf001):
+    from pinloom.plans import submissions as subs
+    from pinloom.sources.tables import Tables
+    rows = (subs.submission_rows(Tables(spark, sf001))
+            .where(F.col("lat").isNotNull() & ~F.col("survey_matched")).collect())
+    by_window = {}
+    for r in rows:
+        by_window.setdefault(r.window_start, []).append(r.survey_id)
+    out = jobs.unmatched_surveys(spark, sf001).collect()
+    assert {r.window_start for r in out} == set(by_window)
+    for r in out:
+        ids = by_window[r.window_start]
+        assert r.unmatched_count == len(ids)
+        assert len(r.sample_survey_ids) == min(10, len(ids))
+        pool = list(ids)
+        for s in r.sample_survey_ids:
+            pool.remove(s)
