@@ -18,7 +18,7 @@ import pyarrow as pa
 BLOCK_BYTES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_STEP = np.uint64(0xD6E8FEB86659FD93)
+_STEP = 0xD6E8FEB86659FD93
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _POWERS: dict[str, np.ndarray] = {}
@@ -92,14 +92,14 @@ def words_of(texts: pa.Array) -> Words:
 def runs(words: Words, k: int) -> np.ndarray:
     """A hash of the k words from each word on; of no meaning where fewer are left."""
     have, out, seen = words.hash, np.zeros(len(words.hash), np.uint64), 0
-    width, step = 1, _STEP
+    width = 1
     while seen < k:
         if k & width:  # append the run of `width` words that starts `seen` words on
-            out[:len(out) - seen or None] += have[seen:] * np.uint64(pow(int(_STEP), seen, 1 << 64))
+            out[:len(out) - seen or None] += have[seen:] * np.uint64(pow(_STEP, seen, 1 << 64))
             seen += width
         longer = have.copy()
-        longer[:-width or None] += have[width:] * step
-        have, step, width = longer, step * step, width * 2
+        longer[:-width or None] += have[width:] * np.uint64(pow(_STEP, width, 1 << 64))
+        have, width = longer, width * 2
     return mix(out)
 
 
