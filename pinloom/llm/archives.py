@@ -132,7 +132,8 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
 
     rows = _marked(pages, least_bytes).repartitionByRange("page_id")
     rows = rows.sortWithinPartitions("page_id", "digest", F.col("html").isNotNull())
-    files = [row.asDict() for row in rows.mapInArrow(write, _MANIFEST).orderBy("name").collect()]  # a row for each file
+    files = [row.asDict() for row in rows.mapInArrow(write, _MANIFEST).collect()]  # a row for each file
+    files.sort(key=lambda file: file["name"])
     for file in files:
         store.move(file["path"], f"{path}/{file['name']}")
         file["path"] = f"{folder}/{file['name']}"
