@@ -39,7 +39,12 @@ class WordIds(dict):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
-        self.plain = re.compile("([a-zA-Z]+)([.,]?)")
+        self.plain = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,]?)")
+        # Byte-level models write each byte as a character; those without a visible one
+        # of their own follow from 256 on.
+        seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = iter(range(256, 512))
+        self.letters = {b: b if b in seen else next(hidden) for b in range(256)}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -49,9 +54,12 @@ class WordIds(dict):
         if plain and plain[2]:
             ids = self[plain[1]] + self[plain[2]]
         else:
-            found = self.model.tokenize(word.lower()) if plain else None
-            ids = np.array([t.id for t in found] if plain else self.tokenizer.encode(word, add_special_tokens=False).ids,
-                           "<u4").tobytes()
+            if plain:
+                written = word.lower().encode().decode("latin-1").translate(self.letters)
+                found = [token.id for token in self.model.tokenize(written)]
+            else:
+                found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = np.array(found, "<u4").tobytes()
         self[word] = ids
         return ids
 
