@@ -48,3 +48,11 @@ def work_dir(spark: SparkSession) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, f"pinloom-{uuid.uuid4().hex}")
     return path
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Compute a dimension table now and keep it in the shared folder for the job that
+    asked, which reads it in several places. Later jobs compute it anew."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(os.path.dirname(work_dir(df.sparkSession)))
+    return df.checkpoint()

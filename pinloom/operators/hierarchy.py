@@ -101,7 +101,7 @@ def _fold(nodes: F.Column, start_with_pincode: F.Column | None) -> F.Column:
                 .when((lvl == config.LEVEL_DISTRICT) & s["district"].isNull(), st(d=n["clean"]))
                 .when(lvl == config.LEVEL_STATE, st(t=n["clean"], done=F.lit(True)))
                 .when(lvl.isNull() & s["district"].isNull() & (n["name"] != ""), st(d=n["clean"]))
-                .when(lvl.isNull() & s["district"].isNotNull(), st(t=n["clean"], done=F.lit(True)))
+                .when(lvl.isNull() & s["district"].isNotNull() & (n["name"] != ""), st(t=n["clean"], done=F.lit(True)))
                 .otherwise(s))
         return expr
 

@@ -79,7 +79,9 @@ def pending_rows(ledger: DataFrame, requests: DataFrame, as_of: dt.datetime,
     """Requests still to load: scan_requests rows of the window `next_window`
     picks, above its cursor, when that window has closed by `as_of`."""
     ws, we, cursor, _ = next_window(ledger, pipeline, start, days, zone)
-    rows = src.scan_requests(requests, ws, we, allowed).where(F.col("id") > F.lit(cursor))
+    rows = src.scan_requests(requests, ws, we, allowed)
+    if cursor:  # the rest of a window that was begun
+        rows = rows.where(F.col("id") > F.lit(cursor))
     if we > as_of:
         rows = rows.where(F.lit(False))
     return rows.select("id", "requestid", "api_type", "created_at",

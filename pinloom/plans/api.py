@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinloom import config
 from pinloom.functions import text, timecols, urls
 from pinloom.operators import hierarchy, logs, spatial
-from pinloom.operators.common import broadcast_if_bounded
+from pinloom.operators.common import broadcast_if_bounded, computed_once
 from pinloom.sources import tables as src
 
 ENRICHED_COLUMNS = ["bunit_id", "tenant_id", "api_type", "api_version", "latitude", "longitude",
@@ -63,19 +62,16 @@ def parsed_rows(t, **kw) -> DataFrame:
 
 def polygon_parts(t) -> DataFrame:
     """Valid parts of the active boundaries, kept for every job of `t`."""
-    return t.memo("parts", lambda: spatial.polygon_parts(
-        src.active_boundaries(t.boundaries, t.areas)), persist=True, dims=("areas", "boundaries"))
+    return t.memo("parts", lambda: computed_once(spatial.polygon_parts(src.active_boundaries(t.boundaries, t.areas))))
 
 
 def contain_cells(t, cell_deg: float = config.CELL_DEG) -> DataFrame:
-    return t.memo(f"cells:{cell_deg}", lambda: spatial.contain_cells(polygon_parts(t), cell_deg),
-                  dims=("areas", "boundaries"))
+    return t.memo(f"cells:{cell_deg}", lambda: spatial.contain_cells(polygon_parts(t), cell_deg))
 
 
 def near_cells(t, radius_m: float, cell_deg: float = config.CELL_DEG) -> DataFrame:
     return t.memo(f"near:{radius_m}:{cell_deg}",
-                  lambda: spatial.near_cells(polygon_parts(t), radius_m, cell_deg),
-                  dims=("areas", "boundaries"))
+                  lambda: spatial.near_cells(polygon_parts(t), radius_m, cell_deg))
 
 
 def triplets(t) -> DataFrame:
@@ -84,8 +80,8 @@ def triplets(t) -> DataFrame:
         trip = hierarchy.area_triplets(t.areas).select(
             "area_id", F.col("pincode").alias("geo_pincode"),
             F.col("district").alias("geo_district"), F.col("state").alias("geo_state"))
-        return broadcast_if_bounded(trip.persist(StorageLevel.MEMORY_AND_DISK))
-    return t.memo("triplets", build, dims=("areas",))
+        return broadcast_if_bounded(computed_once(trip))
+    return t.memo("triplets", build)
 
 
 def resolve_areas(rows: DataFrame, t, radius_m: float = 0.0,
@@ -129,9 +125,8 @@ def enriched_detail(t, start: dt.datetime | None = None, end: dt.datetime | None
 
 
 def span_detail(t) -> DataFrame:
-    """`enriched_detail` of the whole span with default settings, kept for
-    the jobs of `t` that read it in several branches."""
-    return t.memo("api_span", lambda: enriched_detail(t), persist=True)
+    """`enriched_detail` of the whole span with default settings."""
+    return t.memo("api_span", lambda: enriched_detail(t))
 
 
 def enrich_api_logs(t, start: dt.datetime, end: dt.datetime, **kw) -> DataFrame:

@@ -22,14 +22,15 @@ from pinloom.sources.tables import Tables
 LEDGER_OUT = ["pipeline_name", "window_start", "window_end", "last_processed_id", "status"]
 
 
-def span_windows(t: Tables, ts_table: str = "request_logs", ts: str = "created_at",
+def span_windows(t: Tables, tables: tuple[str, ...] = ("request_logs", "session_activities"), ts: str = "created_at",
                  anchor: dt.datetime = config.ANCHOR, days: int = config.WINDOW_DAYS) -> list[dt.datetime]:
-    """Starts of every window from the anchor to the latest event (control
-    values from one aggregate, not data)."""
-    last = getattr(t, ts_table).agg(F.max(ts).alias("m")).first()["m"]
-    if last is None:
+    """Starts of every window from the anchor to the latest event of any of the
+    tables (control values from one aggregate each, not data)."""
+    ends = [getattr(t, name).agg(F.max(ts).alias("m")).first()["m"] for name in tables]
+    ends = [windows._aware(end) for end in ends if end is not None]
+    if not ends:
         return []
-    last = windows._aware(last)
+    last = max(ends)
     out, w = [], anchor
     while w <= last:
         out.append(w)
@@ -94,7 +95,7 @@ def export_windows(t: Tables, path: str, starts: list[dt.datetime]) -> list[int]
 def insert_new_submissions_scenario(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """Export each window into an empty table, then the first window again."""
     t = Tables(spark, folder)
-    starts = span_windows(t, "submissions", "server_created_at")
+    starts = span_windows(t, ("submissions",), "server_created_at")
     inserted = export_windows(t, path, starts + starts[:1])
     out = spark.read.parquet(path).select(*subs.SUBMISSION_OUTPUT)
     out.inserted_per_batch = inserted
@@ -210,10 +211,15 @@ def unmatched_survey_summary(rows: DataFrame, sample: int = 10, buckets: int = 6
 
 class LedgerStore:
     """The run ledger as versioned Parquet folders; each update writes a new
-    version, so a reader never sees a half-written ledger."""
+    version, so a reader never sees a half-written ledger. A new store goes on
+    from the latest complete version in its folder, 0 if there is none."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path, self.version = spark, path, 0
+        done = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "v=*", "_SUCCESS"))
+        found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+        for status in found or []:
+            self.version = max(self.version, int(status.getPath().getParent().getName()[2:]))
 
     def write(self, df: DataFrame) -> None:
         self.version += 1
@@ -243,10 +249,12 @@ def daily_window_run(spark: SparkSession, folder: str, path: str, as_of: dt.date
     mark it RUNNING, enrich its API logs into the enriched table, export its
     submissions, republish the touched months' reports and mark it SUCCESS
     with the greatest request id loaded. A failure marks it FAILED, so the
-    next run resumes it. Returns the ledger after the run."""
+    next run resumes it. The ledger kept under `path` by earlier runs counts; the
+    input ledger only starts it. Returns the ledger after the run."""
     t = Tables(spark, folder)
     store = LedgerStore(spark, os.path.join(path, "ledger"))
-    store.write(t.window_ledger)
+    if not store.version:
+        store.write(t.window_ledger)
     ws, we, cursor, _ = windows.next_window(store.read(), pipeline, config.ANCHOR, days, zone)
     if we <= as_of:
         store.set_status(pipeline, ws, we, "RUNNING", cursor, zone)

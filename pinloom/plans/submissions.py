@@ -65,9 +65,8 @@ def enriched_detail(t, start: dt.datetime | None = None, end: dt.datetime | None
 
 
 def span_detail(t) -> DataFrame:
-    """`enriched_detail` of the whole span with default settings, kept for
-    the jobs of `t` that read it in several branches."""
-    return t.memo("sub_span", lambda: enriched_detail(t), persist=True)
+    """`enriched_detail` of the whole span with default settings."""
+    return t.memo("sub_span", lambda: enriched_detail(t))
 
 
 def enrich_submissions(t, start: dt.datetime, end: dt.datetime, **kw) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,41 +69,15 @@ class Tables:
         other._cache.update(tables)
         return other
 
-    def memo(self, key: str, build, persist: bool = False, dims: tuple[str, ...] = ()) -> DataFrame:
-        """A derived DataFrame built once per Tables object. With `persist`,
-        it is kept on executors (memory, spilling to disk) because several
-        branches of one job read it; lost blocks are recomputed.
-
-        When `dims` names the dimension tables it derives from, it is also
-        shared by every Tables object of the same session and folder while
-        those tables' files are unchanged."""
+    def memo(self, key: str, build) -> DataFrame:
+        """A derived DataFrame planned once per Tables object. It isn't persisted, so files
+        that arrive later are read by the next job."""
         full = f"memo:{key}"
         if full not in self._cache:
-            shared_key = None
-            if dims:
-                stamps = tuple(_modified(self.spark, table_path(self.spark, self.folder, d)) for d in dims)
-                shared_key = (id(self.spark), self.folder, key, stamps)
-                if shared_key in _SHARED:
-                    self._cache[full] = _SHARED[shared_key]
-                    return self._cache[full]
-            df = build()
-            if persist:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._cache[full] = df
-            if shared_key is not None:
-                _SHARED[shared_key] = df
+            self._cache[full] = build()
         return self._cache[full]
 
 
-_SHARED: dict[tuple, DataFrame] = {}
-
-
-def _modified(spark: SparkSession, path: str) -> int:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(jpath).getModificationTime()) if fs.exists(jpath) else -1
-
-
 def _in_range(ts: Column, start: dt.datetime | None, end: dt.datetime | None) -> Column:
     cond = ts.isNotNull()
     if start is not None:
