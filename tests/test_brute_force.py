@@ -195,38 +195,25 @@ def test_nearest_join_distances_are_geodesic(spark, sf001):
         assert abs(r["distance_m"] - ref) <= max(1.0, 0.005 * ref), (r, ref)
 
 
-_STRICT = re.compile(r"^\s*([0-9]{6})(?:\s*[-–]\s*.*)?\s*$")
-_LOOSE = re.compile(r"(?<!\w)([0-9]{6})(?!\w)")
-
-
-def _clean_name(name):
-    out = re.sub(r"^[0-9]{6}\s*[-–]?\s*", "", name.strip()).strip()
-    return out or None
+def _named(label):
+    """An area's name without the pincode that its label starts with."""
+    return re.sub(r"[0-9]{6}\s*[-–]?\s*", "", label, count=1).strip() if re.match("[0-9]{6}", label) else label
 
 
 def _fold(chain):
-    pin = dist = state = None
-    for node in chain:
-        name = (node["display_name"] or "").strip()
-        lvl = node["aa_order"]
-        strict = _STRICT.match(name)
-        if pin is None and (lvl == 55 or strict):
-            m = strict or _LOOSE.search(name)
-            pin = m.group(1) if m else None
-            continue
-        if pin is None:
-            continue
-        if lvl == 8 and dist is None:
-            dist = _clean_name(name)
-        elif lvl == 9:
-            state = _clean_name(name)
-            break
-        elif lvl is None and dist is None and name:
-            dist = _clean_name(name)
-        elif lvl is None and dist is not None:
-            state = _clean_name(name)
-            break
-    return (pin, dist, state) if pin else (None, None, None)
+    """(pincode, district, state) of a chain of areas: the first area with a pincode, then
+    the first named one that can be a district, then the next that ends the chain."""
+    labels = [(area["aa_order"], (area["display_name"] or "").strip()) for area in chain]
+    pins = [re.search(r"(?<!\w)[0-9]{6}(?!\w)" if level == 55 else r"^[0-9]{6}(?=\s*$|\s*[-–])", label) for level, label in labels]
+    begin = next((i for i, pin in enumerate(pins) if pin), None)
+    if begin is None:
+        return None, None, None
+    above = [(level, _named(label)) for level, label in labels[begin + 1:] if level is not None or label]
+    top = next((i for i, (level, _) in enumerate(above) if level == 9), len(above))
+    district = next((i for i, (level, name) in enumerate(above[:top]) if level in (8, None) and name), top)
+    state = next((i for i, (level, _) in enumerate(above) if level == 9 or level is None and i > district), None)
+    return (pins[begin][0], above[district][1] if district < top else None,
+            (above[state][1] or None) if state is not None else None)
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
