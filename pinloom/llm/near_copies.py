@@ -6,6 +6,10 @@ made in order of time, only while they can still lower a signature. Each place o
 signature keeps its earliest point, so two signatures agree in a share of places that on
 average is the overlap of the texts, counted with repetition. Bands of the signature
 propose pairs, whose true overlap is then measured.
+
+A band may hold very many texts. Each is first compared with one of them only, which links
+most copies. Where a band still holds several components, a join on the rarest runs of the
+texts finds every link between them that is left, without comparing all pairs.
 """
 
 from __future__ import annotations
@@ -23,8 +27,8 @@ from pinloom.llm.work import cut, small
 RUN, SIMILARITY = 5, 0.8
 #: Of two texts with a similarity of 0.8, 1 in 35,000 pairs shares no band.
 BANDS, ROWS = 20, 4
-#: In each band, so many texts are compared with all others there, the best connected first.
-ROUNDS = 3
+#: Runs are counted in so many slots to tell rare ones; every task holds the counts.
+SLOTS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for a null doc_id, which comes after all others.
 _LAST = (1 << 63) - 1
@@ -139,6 +143,74 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(SLOTS)).astype(np.int64)
+
+
+def elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each run of words; a repeated run has another hash each time."""
+    owner, hashes = runs_of(texts)
+    order = np.lexsort((hashes, owner))
+    owner, hashes = owner[order], hashes[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+    at = np.flatnonzero(new)
+    nth = np.arange(len(owner)) - np.repeat(at, np.diff(np.append(at, len(owner))))
+    return owner, grams.mix(hashes + nth.astype(np.uint64) * _STEP)
+
+
+def _rare(texts: DataFrame, similarity: float) -> DataFrame:
+    """The rarest runs of each text (key, root, text): so many that two texts which overlap
+    enough have one in common. `place` counts a text's runs from the rarest, `size` is their number."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for begin, end in grams.blocks(batch.column("text")):
+                counts += np.bincount(_slots(elements(batch.column("text").slice(begin, end - begin))[1]), minlength=SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    found = texts.select("text").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    sent = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in grams.blocks(batch.column("text")):
+                part = batch.slice(begin, end - begin)
+                owner, hashes = elements(part.column("text"))
+                order = np.lexsort((hashes, sent.value[_slots(hashes)], owner))
+                owner, hashes = owner[order], hashes[order]
+                size = np.bincount(owner, minlength=end - begin)
+                place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+                # Texts that overlap enough differ in fewer of their runs than these.
+                kept = place <= size[owner] * (1 - similarity) + 1e-6
+                rows = pa.array(owner[kept])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(rows), part.column("root").take(rows), pa.array(hashes[kept].view(np.int64)),
+                     pa.array(place[kept]), pa.array(size[owner[kept]])], ["key", "root", "run", "place", "size"])
+
+    return texts.select("key", "root", "text").mapInArrow(rarest, "key long, root long, run long, place long, size long")
+
+
+def _across(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of keys of texts (key, root, text) with different roots. No pair that
+    overlaps enough is left out."""
+    rare = cut(_rare(texts, similarity))
+    # Most texts that share a run have one root, and needn't be paired with each other.
+    main = (rare.groupBy("run", "root").count().groupBy("run")
+            .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("root").alias("roots")).where("roots > 1"))
+    rare = cut(rare.join(main.drop("roots"), "run"))
+    a, b = rare.where("root != main").alias("a"), rare.alias("b")
+    # A pair's first common run leaves room for so many more; that one must pass.
+    shared = F.least(F.expr("a.size - a.place"), F.expr("b.size - b.place"))
+    enough = shared >= (F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-6
+    once = F.expr("a.root != b.root and (b.root = b.main or a.key < b.key)")
+    pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & once & enough)
+    return pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
+
+
 def link_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between texts (key, text) that overlap enough. Not every such pair is
     listed, but linked texts are in one component."""
@@ -148,24 +220,16 @@ def link_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     wanted = small(members.select("key").distinct())
     texts = cut(texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]))
 
-    # In each band, the text that meets most others is compared with all that are not yet
-    # in its component, and leaves the band; bands within one component are done.
-    links = texts.sparkSession.createDataFrame([], "a long, b long")
-    roots = members.select("key", F.col("key").alias("root")).distinct()
-    for _ in range(ROUNDS):
-        members = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        lead = members.groupBy("band").agg(F.max(F.struct("reach", "key", "root")).alias("lead"),
-                                           F.countDistinct("root").alias("n")).where("n > 1").drop("n")
-        members = cut(members.join(lead, "band").where(F.col("key") != F.col("lead.key")))
-        pairs = members.where(F.col("root") != F.col("lead.root")).select(
-            F.least("key", "lead.key").alias("a"), F.greatest("key", "lead.key").alias("b")).distinct()
-        found = cut(_alike(pairs, texts, similarity))
-        if found.isEmpty():
-            break
-        members = members.select("band", "key", "reach")
-        links = links.union(found)
-        roots = components(links)
-    return links
+    # The text that meets most others is compared with all in its band.
+    lead = members.groupBy("band").agg(F.max(F.struct("reach", "key"))["key"].alias("lead"))
+    pairs = members.join(lead, "band").where("key != lead").select(F.least("key", "lead").alias("a"), F.greatest("key", "lead").alias("b"))
+    links = cut(_alike(pairs.distinct(), texts, similarity))
+
+    members = cut(members.join(components(links), "key", "left").select("band", "key", F.coalesce("root", "key").alias("root")))
+    split = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rest = members.join(split, "band", "left_semi").select("key", "root").distinct()
+    rest = cut(texts.join(rest, "key"))
+    return links.union(cut(_alike(_across(rest, similarity), texts, similarity)))
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
