@@ -74,6 +74,8 @@ FALLBACK_RADIUS_M = 500.0
 
 # Grid cell of the spatial joins, in degrees.
 CELL_DEG = 0.1
+# The same for districts, which are larger.
+DISTRICT_CELL_DEG = 0.5
 
 # A request id logged more often than this is spread over this many salts
 # in the request-response join.

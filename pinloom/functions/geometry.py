@@ -21,6 +21,9 @@ _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 WGS84_A = 6378137.0
 WGS84_E2 = 0.00669437999014
 
+# How far beside an edge (in degrees, about 1 mm) an overlap of polygons is looked for.
+SIDE_DEG = 1e-8
+
 
 def parse_wkt(geom: Column) -> Column:
     """POLYGON or MULTIPOLYGON text to a struct of its parts and a validity flag.
@@ -82,8 +85,8 @@ def _edges(ring: Column):
     return F.sequence(F.lit(1), F.size(ring) - 1)
 
 
-def contains(rings: Column, px: Column, py: Column) -> Column:
-    """Strict containment: inside by the even-odd rule and on no edge."""
+def even_odd(rings: Column, px: Column, py: Column) -> Column:
+    """Whether a point that is on no edge lies inside, by the even-odd rule."""
 
     def crosses(r: Column, i: Column) -> Column:
         a, b = F.element_at(r, i), F.element_at(r, i + 1)
@@ -91,6 +94,16 @@ def contains(rings: Column, px: Column, py: Column) -> Column:
         x_at = (b["x"] - a["x"]) * (py - a["y"]) / (b["y"] - a["y"]) + a["x"]
         return F.when(straddles, px < x_at).otherwise(F.lit(False))
 
+    return F.aggregate(
+        rings, F.lit(False),
+        lambda acc, r: acc != F.aggregate(
+            _edges(r), F.lit(False), lambda a2, i: a2 != crosses(r, i)),
+    )
+
+
+def contains(rings: Column, px: Column, py: Column) -> Column:
+    """Strict containment: inside by the even-odd rule and on no edge."""
+
     def on_edge(r: Column, i: Column) -> Column:
         a, b = F.element_at(r, i), F.element_at(r, i + 1)
         cross = (b["x"] - a["x"]) * (py - a["y"]) - (b["y"] - a["y"]) * (px - a["x"])
@@ -100,13 +113,66 @@ def contains(rings: Column, px: Column, py: Column) -> Column:
             & py.between(F.least(a["y"], b["y"]), F.greatest(a["y"], b["y"]))
         )
 
-    parity = F.aggregate(
-        rings, F.lit(False),
-        lambda acc, r: acc != F.aggregate(
-            _edges(r), F.lit(False), lambda a2, i: a2 != crosses(r, i)),
-    )
     touching = F.exists(rings, lambda r: F.exists(_edges(r), lambda i: on_edge(r, i)))
-    return parity & ~touching
+    return even_odd(rings, px, py) & ~touching
+
+
+def _edges_within(rings: Column, box: Column) -> Column:
+    """The edges (ax, ay, bx, by) of a polygon part whose boxes meet `box`."""
+    def ends(r: Column, i: Column) -> Column:
+        a, b = F.element_at(r, i), F.element_at(r, i + 1)
+        return F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by"))
+
+    return F.filter(F.flatten(F.transform(rings, lambda r: F.transform(_edges(r), lambda i: ends(r, i)))), lambda e: (
+        (F.greatest(e["ax"], e["bx"]) >= box["minx"]) & (F.least(e["ax"], e["bx"]) <= box["maxx"])
+        & (F.greatest(e["ay"], e["by"]) >= box["miny"]) & (F.least(e["ay"], e["by"]) <= box["maxy"])))
+
+
+def interiors_meet(p: Column, p_box: Column, q: Column, q_box: Column) -> Column:
+    """Whether two polygon parts, given with their boxes, share an interior point.
+
+    Where they do, the shared region is bounded by pieces of their edges. So each edge is
+    cut where the other part meets it, and a point `SIDE_DEG` to either side of the middle
+    of a piece is in both parts for some piece. Parts that only touch have no such point."""
+
+    def at(e: Column, f: Column) -> Column:
+        """Where along edge e the edge f meets it, as shares of its length."""
+        dx, dy, ex, ey = e["bx"] - e["ax"], e["by"] - e["ay"], f["bx"] - f["ax"], f["by"] - f["ay"]
+        gx, gy, turn = f["ax"] - e["ax"], f["ay"] - e["ay"], dx * ey - dy * ex
+        crossed = F.try_divide(gx * dy - gy * dx, turn).between(-1e-9, 1 + 1e-9)
+        on_line = F.abs(dx * gy - dy * gx) <= SIDE_DEG * F.sqrt(dx * dx + dy * dy)
+        return F.array(F.when(crossed, F.try_divide(gx * ey - gy * ex, turn)),
+                       F.when(on_line, F.try_divide(gx * dx + gy * dy, dx * dx + dy * dy)))
+
+    def cuts(e: Column, others: Column) -> Column:
+        near = F.filter(others, lambda f: (
+            (F.greatest(f["ax"], f["bx"]) >= F.least(e["ax"], e["bx"]) - SIDE_DEG)
+            & (F.least(f["ax"], f["bx"]) <= F.greatest(e["ax"], e["bx"]) + SIDE_DEG)
+            & (F.greatest(f["ay"], f["by"]) >= F.least(e["ay"], e["by"]) - SIDE_DEG)
+            & (F.least(f["ay"], f["by"]) <= F.greatest(e["ay"], e["by"]) + SIDE_DEG)))
+        inner = F.filter(F.flatten(F.transform(near, lambda f: at(e, f))), lambda t: (t > 0) & (t < 1))
+        return F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), inner)))
+
+    def beside(e: Column, t: Column) -> Column:
+        dx, dy = e["bx"] - e["ax"], e["by"] - e["ay"]
+        step = F.try_divide(F.lit(SIDE_DEG), F.sqrt(dx * dx + dy * dy))
+        sides = F.array(*(F.struct((e["ax"] + t * dx - side * step * dy).alias("x"),
+                                   (e["ay"] + t * dy + side * step * dx).alias("y")) for side in (1, -1)))
+
+        def within(v: Column, box: Column) -> Column:
+            return v["x"].between(box["minx"], box["maxx"]) & v["y"].between(box["miny"], box["maxy"])
+
+        return F.exists(sides, lambda v: within(v, p_box) & within(v, q_box)
+                        & even_odd(q, v["x"], v["y"]) & even_odd(p, v["x"], v["y"]))
+
+    def bounds_some(one: Column, others: Column) -> Column:
+        # An array of one gives the cuts a name, so that they are made once.
+        return F.exists(one, lambda e: F.exists(F.array(cuts(e, others)), lambda ts: F.exists(
+            _edges(ts), lambda k: beside(e, (F.element_at(ts, k) + F.element_at(ts, k + 1)) / 2))))
+
+    both = F.array(F.struct(_edges_within(p, q_box).alias("p"), _edges_within(q, p_box).alias("q")))
+    return F.exists(both, lambda edges: F.coalesce(bounds_some(edges["p"], edges["q"]), F.lit(False))
+                    | F.coalesce(bounds_some(edges["q"], edges["p"]), F.lit(False)))
 
 
 def metres_per_degree(lat: Column):

@@ -140,3 +140,21 @@ def locate_points(rows: DataFrame, cells: DataFrame, near: DataFrame | None = No
     lookup = found.select(F.col("lat").alias("_rlat"), F.col("lng").alias("_rlng"),
                           "area_id", "match_type")
     return keyed.join(lookup, ["_rlat", "_rlng"], "left").drop("_rlat", "_rlng")
+
+
+def overlapping_areas(parts: DataFrame, cell_deg: float = config.CELL_DEG) -> DataFrame:
+    """Pairs (area_a < area_b) of areas with polygon parts that share an interior point.
+    Parts whose boxes overlap meet on a grid cell by their ids; the rings join later, so
+    that they are shuffled once for each pair and not for each cell."""
+    parts = parts.withColumn("pid", F.xxhash64("aa_id", "part", "rings"))
+    boxes = _cells(parts.select("pid", "aa_id", "box"), cell_deg)
+    close = F.expr("a.aa_id < b.aa_id and a.box.minx < b.box.maxx and b.box.minx < a.box.maxx "
+                   "and a.box.miny < b.box.maxy and b.box.miny < a.box.maxy")
+    same_cell = (F.col("a.cx") == F.col("b.cx")) & (F.col("a.cy") == F.col("b.cy"))
+    pairs = boxes.alias("a").join(boxes.alias("b"), same_cell & close).select(
+        F.col("a.pid").alias("pid_a"), F.col("b.pid").alias("pid_b")).distinct()
+    rings = parts.select("pid", "aa_id", "rings", "box").dropDuplicates(["pid"])
+    for side in "ab":
+        pairs = pairs.join(rings.withColumnsRenamed({c: f"{c}_{side}" for c in rings.columns}), f"pid_{side}")
+    met = pairs.where(geometry.interiors_meet(*(F.col(c) for c in ("rings_a", "box_a", "rings_b", "box_b"))))
+    return met.select(F.col("aa_id_a").alias("area_a"), F.col("aa_id_b").alias("area_b")).distinct()

@@ -166,3 +166,25 @@ def window_progress(ledger: DataFrame, requests: DataFrame, zone: str = config.Z
         F.least(F.lit(100.0), done.cast("double") * 100.0 / total.cast("double")))
     return out.select("pipeline_name", "window_start", total.alias("total"), done.alias("done"),
                       pct.alias("percent"))
+
+
+def late_arrivals(ledger: DataFrame, requests: DataFrame, arrivals: DataFrame,
+                  zone: str = config.ZONE, allowed=config.ALLOWED_API_TYPES) -> DataFrame:
+    """Per SUCCESS row of the ledger: its window's requests, and those of them that
+    arrived only when it had been marked so. A request without an arrival time isn't late.
+
+    Requests meet the ledger by local day, as in `window_progress`."""
+    done = ledger.where(F.col("status") == "SUCCESS").select("pipeline_name", "window_start", "window_end", "updated_at").distinct()
+    led = ledger_instants(done, zone).withColumn("marked_at", timecols.wall_to_instant(F.col("updated_at"), zone))
+    days = led.withColumn("day", F.explode(F.when(F.col("we") > F.col("ws"), F.sequence(
+        timecols.local_date(F.col("ws"), zone), timecols.local_date(timecols.plus_us(F.col("we"), -1), zone)))))
+    rows = src.scan_requests(requests, allowed=allowed).select("id", "created_at").join(
+        arrivals.select("id", "arrived_at"), "id", "left").withColumn("day", timecols.local_date(F.col("created_at"), zone))
+    late = F.col("arrived_at") >= F.col("marked_at")
+    found = (rows.join(broadcast_if_bounded(days.select("pipeline_name", "window_start", "day", "ws", "we", "marked_at")), "day")
+             .where("created_at >= ws and created_at < we").groupBy("pipeline_name", "window_start")
+             .agg(F.count(F.lit(1)).alias("requests"), F.count_if(late).alias("late_requests"),
+                  F.max(F.when(late, F.col("arrived_at"))).alias("last_arrived_at")))
+    return done.select("pipeline_name", "window_start").join(found, ["pipeline_name", "window_start"], "left").select(
+        "pipeline_name", "window_start", F.coalesce("requests", F.lit(0)).alias("requests"),
+        F.coalesce("late_requests", F.lit(0)).alias("late_requests"), "last_arrived_at")

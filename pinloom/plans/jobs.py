@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinloom import config
@@ -403,6 +403,11 @@ def window_progress(spark, folder):
     return windows.window_progress(t.window_ledger, t.request_logs, ZONE)
 
 
+def window_late_arrivals(spark, folder):
+    t = _t(spark, folder)
+    return windows.late_arrivals(t.window_ledger, t.request_logs, t.request_arrivals)
+
+
 # ---------------------------------------------------------------- run summaries and audits
 
 def outcome_counts(spark, folder):
@@ -519,46 +524,8 @@ def boundary_validity_audit(spark, folder):
 
 
 def overlapping_boundaries(spark, folder, cell_deg: float = config.CELL_DEG):
-    """Pairs of areas whose current polygons share interior points: the two
-    are the same polygon, an edge of one properly crosses an edge of the
-    other, or a vertex of one lies strictly inside the other. Candidates
-    meet on shared grid cells with overlapping boxes, so no pair far apart
-    is ever formed."""
-    t = _t(spark, folder)
-    parts = _parts(t).withColumn("_pid", F.xxhash64("aa_id", "part", "rings"))
-    cells = spatial._cells(parts, cell_deg).select("cx", "cy", "aa_id", "_pid", "rings", "box")
-    a = cells.select(*[F.col(c).alias(f"a_{c}") for c in cells.columns])
-    b = cells.select(*[F.col(c).alias(f"b_{c}") for c in cells.columns])
-    cond = ((a["a_cx"] == b["b_cx"]) & (a["a_cy"] == b["b_cy"]) & (a["a_aa_id"] < b["b_aa_id"])
-            & (a["a_box.minx"] < b["b_box.maxx"]) & (b["b_box.minx"] < a["a_box.maxx"])
-            & (a["a_box.miny"] < b["b_box.maxy"]) & (b["b_box.miny"] < a["a_box.maxy"]))
-    cand = (a.join(b, cond).dropDuplicates(["a__pid", "b__pid"])
-            .select("a_aa_id", "b_aa_id", "a_rings", "b_rings"))
-    hit = cand.where((F.col("a_rings") == F.col("b_rings"))
-                     | _vertex_inside("a_rings", "b_rings") | _vertex_inside("b_rings", "a_rings")
-                     | _edges_cross("a_rings", "b_rings"))
-    return hit.select(F.col("a_aa_id").alias("area_a"), F.col("b_aa_id").alias("area_b")).distinct()
-
-
-def _vertex_inside(p: str, q: str) -> F.Column:
-    return F.exists(F.col(p), lambda r: F.exists(
-        r, lambda v: geometry.contains(F.col(q), v["x"], v["y"])))
-
-
-def _edges_cross(p: str, q: str) -> F.Column:
-    def orient(a, b, c):
-        return (b["x"] - a["x"]) * (c["y"] - a["y"]) - (b["y"] - a["y"]) * (c["x"] - a["x"])
-
-    def seg_cross(r1, i, r2, j):
-        a, b = F.element_at(r1, i), F.element_at(r1, i + 1)
-        c, d = F.element_at(r2, j), F.element_at(r2, j + 1)
-        o1, o2, o3, o4 = orient(a, b, c), orient(a, b, d), orient(c, d, a), orient(c, d, b)
-        return (o1 * o2 < 0) & (o3 * o4 < 0)
-
-    return F.exists(F.col(p), lambda r1: F.exists(
-        F.sequence(F.lit(1), F.size(r1) - 1), lambda i: F.exists(
-            F.col(q), lambda r2: F.exists(
-                F.sequence(F.lit(1), F.size(r2) - 1), lambda j: seg_cross(r1, i, r2, j)))))
+    """Pairs of areas whose current polygons share interior points."""
+    return spatial.overlapping_areas(_parts(_t(spark, folder)), cell_deg)
 
 
 def source_vs_spatial_pincode(spark, folder):
@@ -570,6 +537,38 @@ def source_vs_spatial_pincode(spark, folder):
                  F.count_if(F.col("src_pincode") == F.col("geo_pincode")).alias("rows_agree")))
 
 
+def pincode_disagreement_pairs(spark, folder):
+    """How often rows that name one pincode lie in the polygon of another, per pair of
+    the two, to find mislabelled polygons."""
+    d = api.span_detail(_t(spark, folder)).select(
+        F.col("src_pincode").alias("source_pincode"), text.blank_to_null(F.col("geo_pincode")).alias("spatial_pincode"))
+    pairs = (d.where(F.col("source_pincode").isNotNull() & F.col("spatial_pincode").isNotNull())
+             .groupBy("source_pincode", "spatial_pincode").agg(F.count(F.lit(1)).alias("disagreeing_rows")))
+    pairs = pairs.withColumn("spatial_rows", F.sum("disagreeing_rows").over(Window.partitionBy("spatial_pincode")))
+    return (pairs.where("source_pincode != spatial_pincode")
+            .withColumn("share", F.col("disagreeing_rows") / F.col("spatial_rows")))
+
+
+def area_coverage_gaps(spark, folder):
+    """Per district, the share of located rows that fall in no pincode polygon, ranked to
+    show where boundary data is missing. Points in no district have a row without a rank."""
+    t = _t(spark, folder)
+    districts = t.boundaries.where((F.col("aa_order") == config.LEVEL_DISTRICT) & F.col("to_date").isNull())
+    cells = spatial.contain_cells(spatial.polygon_parts(districts), config.DISTRICT_CELL_DEG)
+    rows = api.span_detail(t).select("lat", "lng", F.col("area_id").isNull().alias("uncovered"))
+    found = spatial.locate_points(rows, cells, cell_deg=config.DISTRICT_CELL_DEG)
+    gaps = found.groupBy(F.col("area_id").alias("district_id")).agg(
+        F.count(F.lit(1)).alias("located_rows"), F.count_if("uncovered").alias("uncovered_rows"))
+    gaps = gaps.withColumn("uncovered_share", F.col("uncovered_rows") / F.col("located_rows"))
+    names = t.areas.select(F.col("id").alias("district_id"), text.clean_area_name(F.col("display_name")).alias("district"))
+    # One row a district, so that one task can rank them.
+    rank = F.row_number().over(Window.orderBy(
+        F.col("district_id").isNull(), F.desc("uncovered_share"), F.desc("uncovered_rows"), "district_id"))
+    return gaps.join(names, "district_id", "left").select(
+        "district_id", "district", "located_rows", "uncovered_rows", "uncovered_share",
+        F.when(F.col("district_id").isNotNull(), rank).alias("position"))
+
+
 def api_error_rates(spark, folder):
     t = _t(spark, folder)
     req = src.scan_requests(t.request_logs)

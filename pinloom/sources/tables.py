@@ -44,13 +44,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, folder, name))
 
 
+def renamed(df: DataFrame, columns: dict[str, str], name: str) -> DataFrame:
+    """`df` under the expected column names, given the actual name of some of them. A
+    column that bears an expected name but isn't the mapped one is left out."""
+    missing = sorted(set(columns.values()) - set(df.columns))
+    if missing:
+        raise ValueError(f"table {name} has no column {', '.join(missing)}")
+    others = [c for c in df.columns if c not in columns and c not in columns.values()]
+    return df.select(*others, *(df[actual].alias(expected) for expected, actual in columns.items()))
+
+
 class Tables:
-    """Lazy access to the input tables of one folder."""
+    """Lazy access to the input tables of one folder. `columns` maps expected to actual
+    column names, for each table that uses other ones; it is checked at once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, columns: dict[str, dict[str, str]] | None = None):
         self.spark = spark
         self.folder = folder
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = {
+            name: renamed(read_table(spark, folder, name), names, name) for name, names in (columns or {}).items()}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
