@@ -324,17 +324,9 @@ def compare_sources(spark, folder):
     return reports.compare_sources(geo_rollup(spark, folder), submission_rollup(spark, folder))
 
 
-def build_reports(t: Tables, api_rows: DataFrame, sub_rows: DataFrame, zone: str = ZONE) -> DataFrame:
-    """Ordered reports of every month of the given enriched rows."""
-    counts = reports.monthly_counts(api_rows, zone)
-    rolled = reports.geo_rollup(reports.tag_report_groups(counts, t.report_groups))
-    compared = reports.compare_sources(rolled, reports.submission_rollup(sub_rows, zone))
-    return reports.rank_report(rolled, compared)
-
-
 def rank_report(spark, folder):
     t = _t(spark, folder)
-    return build_reports(t, api.span_detail(t), subs.span_detail(t))
+    return runs.reports_for(t, api.span_detail(t), subs.span_detail(t))
 
 
 def monthly_report(spark, folder):

@@ -108,8 +108,10 @@ def submissions_backfill(spark: SparkSession, folder: str, path: str,
     """Export an explicit range, or the latest SUCCESS window of the ledger,
     into the submission output without duplicates; also writes the
     unresolved rows beside it. The range is checked before anything is read."""
+    if (start is None) != (end is None):
+        raise ValueError("a backfill range needs both start and end")
     t = Tables(spark, folder)
-    if start is None or end is None:
+    if start is None:
         start, end = windows.latest_success(t.window_ledger, pipeline)
     if not start < end:
         raise ValueError(f"backfill start {start} must be before end {end}")
@@ -126,6 +128,7 @@ def submissions_backfill(spark: SparkSession, folder: str, path: str,
 # ---------------------------------------------------------------- reports
 
 def reports_for(t: Tables, api_rows: DataFrame, sub_rows: DataFrame, zone: str = config.ZONE) -> DataFrame:
+    """Ordered reports of every month of the given enriched rows."""
     counts = reports.monthly_counts(api_rows, zone)
     rolled = reports.geo_rollup(reports.tag_report_groups(counts, t.report_groups))
     compared = reports.compare_sources(rolled, reports.submission_rollup(sub_rows, zone))

@@ -3,6 +3,7 @@ under other column names."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pinloom import config
 from pinloom.functions import timecols
 from pinloom.operators import spatial
-from pinloom.plans import api, jobs
+from pinloom.plans import api, jobs, runs
 from pinloom.sources.tables import Tables, renamed
 
 SQUARE = "POLYGON((0 0, 4 0, 4 4, 0 4, 0 0))"
@@ -79,3 +80,8 @@ def test_mapped_columns_take_the_place_of_others(spark):
     assert renamed(rows, {"created_at": "logged"}, "logs").collect()[0].asDict() == {"id": 1, "more": 5, "created_at": "true"}
     with pytest.raises(ValueError, match="logs has no column absent"):
         renamed(rows, {"id": "absent"}, "logs")
+
+
+def test_half_a_backfill_range_is_refused(spark, sf0001, tmp_path):
+    with pytest.raises(ValueError, match="both start and end"):
+        runs.submissions_backfill(spark, sf0001, str(tmp_path / "out"), start=dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc))
