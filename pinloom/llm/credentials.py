@@ -17,11 +17,22 @@ BASE = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
+#: A private key, through its END line or else to the end of its base64 lines.
+_KEY_BREAK, _KEY_LINE = r"""(?:[\s>#"',]|\\[nr])++""", r"[A-Za-z0-9+/]{24,}+={0,2}"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_KEY_BREAK}(?:Proc-Type|DEK-Info):\x20?\S++)*+(?:{_KEY_BREAK}{_KEY_LINE})++"
+    # The last line is shorter: it ends in = or stands alone.
+    rf"(?:{_KEY_BREAK}[A-Za-z0-9+/]++={{1,2}}|(?:\r?\n|\\n)[>\x20\t]*+[A-Za-z0-9+/]++(?=[\x20\t\r]*(?:\n|\z)))?"
+    r"|)")
+#: What stands around and between the lines of a private key.
+_KEY_FRAME = r"-----[A-Z ]+-----|\\[nr]|[^A-Za-z0-9+/=_.-]"
 #: Well-known token formats. They count only where few owners hold the value.
 KNOWN = {
     "known": (r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"
               r"|eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"
-              r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 14),
+              rf"|{PRIVATE_KEY}", 0, 14),
 }
 KINDS = BASE | KNOWN
 #: A value that at least this many owners hold is a copied example.
@@ -42,8 +53,9 @@ def _spans(text: Column, kind: str) -> Column:
         start = seen["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
         value = F.regexp_extract(piece["hit"], pattern, group) if group else piece["hit"]
+        held = F.regexp_replace(value, _KEY_FRAME, "") if kind in KNOWN else value
         span = F.struct(start.alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), end.alias("end"),
-                        F.lit(kind).alias("kind"), F.xxhash64(value).alias("value"))
+                        F.lit(kind).alias("kind"), F.xxhash64(held).alias("value"))
         return F.struct(end.alias("at"), F.when(F.length(value) >= least, F.concat(seen["out"], F.array(span)))
                         .otherwise(seen["out"]).alias("out"))
 
