@@ -7,12 +7,14 @@ a question with new values still puts the same value wherever the old one stood.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinloom.llm.work import cut, small
 
-#: Words in a window; how many of them must not be placeholders; and how many windows
+#: Words in a window; how many of them must not be placeholders; and how many such windows
 #: (or all, if the item has fewer) show that a document holds an item.
 WINDOW, LEAST_PLAIN, LEAST_WINDOWS = 8, 4, 6
 
@@ -33,13 +35,43 @@ def canonical(word: Column) -> Column:
             .when(F.lower(word) != word, NAME).otherwise(F.xxhash64(word)))
 
 
-def _windows(text: Column, size: int) -> Column:
-    """The hash of each window of canonical words, in order."""
+def _placeholder(word: Column) -> Column:
+    return canonical(word).isin(NUMBER, UNIT, NAME)
+
+
+def _windows(text: Column, size: int, form: Callable[[Column], Column] = canonical) -> Column:
+    """The hash of each window of words, by default canonical ones, in order."""
     def hashed(found: Column) -> Column:
         out = F.transform(found, lambda word, i: F.xxhash64(word, *(F.get(found, i + j) for j in range(1, size))))
         return F.slice(out, F.lit(1), F.greatest(F.size(found) - size + 1, F.lit(0)))
 
-    return F.transform(F.array(F.transform(words(text), canonical)), hashed)[0]
+    return F.transform(F.array(F.transform(words(text), form)), hashed)[0]
+
+
+def _find_literal(rows: DataFrame, items: DataFrame, window: int) -> DataFrame | None:
+    """doc_id, text_key and item_id where a row (doc_id, text, text_key) has all words of an
+    item (item_id, text, item_words) in order; None without items. Fewer than LEAST_PLAIN
+    words stand in many texts by chance, so such an item must be the whole document."""
+    n_words = F.size("item_words")
+    items = items.withColumn("size", F.when(n_words < LEAST_PLAIN, 0).otherwise(F.least(n_words, F.lit(window))))
+    found = None
+    for row in items.select("size").distinct().collect():  # a row for each length up to a window
+        if row["size"]:
+            hashes = _windows(F.col("text"), row["size"], lambda word: word)
+        else:
+            hashes = F.array(F.xxhash64(F.array_remove(words(F.col("text")), "")))
+        first = items.where(F.col("size") == row["size"]).select("item_id", "item_words", hashes[0].alias("hash"))
+        hits = rows.select("doc_id", "text_key", F.posexplode(hashes).alias("at", "hash")).join(small(first), "hash")
+        found = hits if found is None else found.unionByName(hits)
+    if found is None:
+        return None
+    # The hash covers a window; the words of longer items are compared.
+    found = cut(found.distinct())
+    long = found.where(n_words > window)
+    texts = rows.join(small(long.select("text_key").distinct()), "text_key", "left_semi")
+    texts = texts.select("text_key", words(F.col("text")).alias("doc_words")).distinct()
+    long = long.join(texts, "text_key").where(F.slice("doc_words", F.col("at") + 1, n_words) == F.col("item_words"))
+    return found.where(n_words <= window).unionByName(long.drop("doc_words")).select("doc_id", "text_key", "item_id").distinct()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -48,16 +80,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     item_id, `windows` (of the item, found in the document), `coverage` (their share) and
     `exact` (every value is the item's own).
 
-    Null and empty texts hold nothing, and an item of fewer words than a window is not
-    looked for. Equal rows give equal results once; other columns are ignored."""
+    Only windows with enough plain words count. An item without any, because it is short or
+    mostly placeholders, is found by its own words only and counts as one window; with fewer
+    than LEAST_PLAIN words it must be the whole document. Null and empty texts hold nothing.
+    Equal rows give equal results once; other columns are ignored."""
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
-    items = items.withColumn("text", F.regexp_replace("text", r"^[\s\p{Punct}]+|[\s\p{Punct}]+$", ""))
-    items = items.withColumn("item_words", words(F.col("text"))).withColumn("hashes", _windows(F.col("text"), window))
-    items = items.select("item_id", F.size("hashes").alias("of"), "item_words", F.posexplode("hashes").alias("item_at", "hash"))
-    part = F.slice("item_words", F.col("item_at") + 1, window)
-    plain = F.filter(part, lambda word: ~canonical(word).isin(NUMBER, UNIT, NAME))
-    items = items.where(F.size(plain) >= LEAST_PLAIN).select("item_id", "of", "item_at", "hash", part.alias("item_part"))
-    items = cut(items)
+    items = items.withColumn("text", F.regexp_replace("text", r"^[\s\p{Punct}]+|[\s\p{Punct}]+$", "")).where("text != ''")
+    parts = F.transform(_windows(F.col("text"), window), lambda hash, i: F.struct(
+        i.alias("item_at"), hash.alias("hash"), F.slice("item_words", i + 1, window).alias("item_part")))
+    plain = F.filter("parts", lambda part: F.size(F.filter(part["item_part"], lambda word: ~_placeholder(word))) >= LEAST_PLAIN)
+    items = cut(items.withColumn("item_words", words(F.col("text"))).withColumn("parts", parts)
+                .withColumn("all", F.size("parts")).withColumn("parts", plain).withColumn("of", F.size("parts")))
+    literal = items.where("of = 0").select("item_id", "text", "item_words")
+    # Few windows out of many say little about an item, so all of its words are compared.
+    sparse = (F.col("of") < LEAST_WINDOWS) & (F.col("of") * 2 < F.col("all"))
+    items = items.select("item_id", "of", "item_words", sparse.alias("sparse"), F.inline("parts"))
+    items = cut(items.select("item_id", "of", "item_at", "hash", F.when(F.col("sparse"), F.col("item_at")).otherwise(0).alias("back"),
+                             F.when(F.col("sparse"), F.col("item_words")).otherwise(F.col("item_part")).alias("item_part")))
 
     rows = docs.select("doc_id", "text", F.md5("text").alias("text_key"))
     found = rows.select("doc_id", "text_key", F.posexplode(_windows(F.col("text"), window)).alias("at", "hash"))
@@ -66,10 +105,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     # The words themselves are read again, and only for documents with a window in common.
     keys = small(found.select("text_key").distinct())
     texts = rows.join(keys, "text_key", "left_semi").select("text_key", words(F.col("text")).alias("doc_words")).distinct()
-    pairs = found.join(texts, "text_key").withColumn("doc_part", F.slice("doc_words", F.col("at") + 1, window)).drop("doc_words")
-    pairs = pairs.join(small(items.select("item_id", "item_at", "hash", "item_part")), ["item_id", "item_at", "hash"])
+    pairs = found.join(texts, "text_key").join(
+        small(items.select("item_id", "item_at", "hash", "back", "item_part")), ["item_id", "item_at", "hash"])
+    start = F.greatest(F.col("at") - F.col("back"), F.lit(0)) + 1
+    pairs = pairs.withColumn("doc_part", F.slice("doc_words", start, F.size("item_part"))).drop("doc_words")
+    pairs = pairs.where(F.transform("item_part", canonical) == F.transform("doc_part", canonical))
     slots = F.filter(F.arrays_zip(F.col("item_part").alias("old"), F.col("doc_part").alias("new")),
-                     lambda slot: canonical(slot["old"]).isin(NUMBER, UNIT, NAME))
+                     lambda slot: _placeholder(slot["old"]))
     # Windows that lie equally far apart in both texts belong to one copy of the item.
     copies = pairs.groupBy("doc_id", "text_key", "item_id", "of", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
@@ -78,8 +120,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     held = copies.groupBy("doc_id", "text_key", "item_id", "of").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"),
         F.min(F.forall("slots", lambda slot: slot["old"] == slot["new"])).alias("exact"))
-    return held.where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("of"))).select(
+    held = held.where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("of"))).select(
         "doc_id", "text_key", "item_id", "windows", (F.col("windows") / F.col("of")).alias("coverage"), "exact")
+    more = _find_literal(rows, literal, window)
+    return held if more is None else held.unionByName(
+        more.select("*", F.lit(1).alias("windows"), F.lit(1.0).alias("coverage"), F.lit(True).alias("exact")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
