@@ -110,16 +110,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     start = F.greatest(F.col("at") - F.col("back"), F.lit(0)) + 1
     pairs = pairs.withColumn("doc_part", F.slice("doc_words", start, F.size("item_part"))).drop("doc_words")
     pairs = pairs.where(F.transform("item_part", canonical) == F.transform("doc_part", canonical))
+    same = F.col("item_part") == F.col("doc_part")
     slots = F.filter(F.arrays_zip(F.col("item_part").alias("old"), F.col("doc_part").alias("new")),
                      lambda slot: _placeholder(slot["old"]))
-    # Windows that lie equally far apart in both texts belong to one copy of the item.
+    # Windows that lie equally far apart in both texts belong to one copy of the item. Those
+    # with other values count if the copy puts one new value wherever an old one stood.
     copies = pairs.groupBy("doc_id", "text_key", "item_id", "of", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-    count = lambda side: F.size(F.array_distinct(F.col(f"slots.{side}")))
-    copies = copies.where((count("old") == F.size("slots")) & (count("new") == F.size("slots")))
-    held = copies.groupBy("doc_id", "text_key", "item_id", "of").agg(
+        F.collect_set(F.when(same, F.col("item_at"))).alias("same"), F.collect_set(F.when(~same, F.col("item_at"))).alias("other"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(~same, slots)))).alias("slots"))
+    steady = F.size(F.array_distinct(F.col("slots.old"))) == F.size("slots")
+    copies = copies.withColumn("places", F.when(steady, F.concat("same", "other")).otherwise(F.col("same")))
+    held = copies.where(F.size("places") > 0).groupBy("doc_id", "text_key", "item_id", "of").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"),
-        F.min(F.forall("slots", lambda slot: slot["old"] == slot["new"])).alias("exact"))
+        F.min(F.size("other") == 0).alias("exact"))
     held = held.where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("of"))).select(
         "doc_id", "text_key", "item_id", "windows", (F.col("windows") / F.col("of")).alias("coverage"), "exact")
     more = _find_literal(rows, literal, window)
