@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinloom.llm import archives, credentials, decontaminate, fingerprints, near_copies, packing, repeats, shards, token_counts, toxicity
+from pinloom.llm import (archives, credentials, decontaminate, fingerprints, near_copies, packing, quality, repeats, search,
+                         shards, token_counts, toxicity, whitening)
 from pinloom.llm.work import table
 
 
@@ -59,3 +60,19 @@ def find_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document."""
     return credentials.secret_report(table(spark, folder, "documents"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by rules that are trusted as far as they agree."""
+    return quality.score_quality(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def search_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
