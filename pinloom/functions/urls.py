@@ -29,8 +29,8 @@ def _decode(c: Column) -> Column:
 
 
 def url_query(url: Column) -> Column:
-    """Text after the first '?' up to the next '#', null without a '?'."""
-    return F.when(F.instr(url, "?") > 0, F.regexp_extract(url, r"^[^?]*\?([^#]*)", 1))
+    """The text after the first '?' of what stands before the first '#'; empty without a '?' there."""
+    return F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
 
 
 def url_path_part(url: Column) -> Column:

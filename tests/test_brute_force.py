@@ -6,57 +6,50 @@ from __future__ import annotations
 import math
 from collections import Counter
 import re
-from urllib.parse import parse_qsl
+from urllib.parse import unquote_plus
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from pinloom.functions import urls
 from pinloom.plans import jobs
 
 
-def _valid(p):
-    if p is None:
+NUMBER = r"[-+]?\d*\.?\d+(?:[eE][-+]?\d+)?"
+TWO_NUMBERS = re.compile(rf"({NUMBER})(?:\s*,\s*|\s+)({NUMBER})", re.ASCII)
+AXES = ({"lat", "latitude"}, {"lng", "lon", "long", "longitude"})
+
+
+def number_or_none(value):
+    try:
+        return float(value)
+    except ValueError:
         return None
-    a, b = p
-    ok = (a is not None and b is not None and math.isfinite(a) and math.isfinite(b)
-          and -90 <= a <= 90 and -180 <= b <= 180 and a != 0 and b != 0)
-    return (a, b) if ok else None
 
 
-_PAIR = re.compile(r"([-+]?[0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?)\s*[,\s]\s*([-+]?[0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?)")
-_NUM = re.compile(r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|nan|inf|infinity)\s*$", re.I)
+def is_place(lat, lng):
+    return 0 < abs(lat) <= 90 and 0 < abs(lng) <= 180
 
 
-def _first_pair(v):
-    for frag in re.split(r"[|;]", v.strip()):
-        m = _PAIR.search(frag.replace("+", " "))
-        if m:
-            return float(m.group(1)), float(m.group(2))
-    return None
+def first_two_numbers(value):
+    found = (TWO_NUMBERS.search(part) for part in re.split("[|;]", value.replace("+", " ")))
+    return next(((float(m[1]), float(m[2])) for m in found if m), None)
 
 
-def _url_point(path, qs):
-    url = path or qs or ""
-    if "?" not in url:
-        return None
-    query = url.split("?", 1)[1].split("#", 1)[0]
-    params = {}
-    for k, v in parse_qsl(query):
-        params.setdefault(k, v)
-    lat = lng = None
-    for k, v in params.items():
-        if k.lower() in ("lat", "latitude"):
-            lat = float(v) if _NUM.match(v) else None
-        elif k.lower() in ("lng", "lon", "long", "longitude"):
-            lng = float(v) if _NUM.match(v) else None
-    if lat is not None and lng is not None:
-        return _valid((lat, lng))
-    for key in ("origins", "origin", "source", "path"):
-        if key in params:
-            p = _valid(_first_pair(params[key]))
-            if p:
-                return p
-    return None
+def expected_point(path, query_string):
+    """The point of a URL, or None: named numbers decide if there are two, waypoint lists else."""
+    before_fragment = (path or query_string or "").partition("#")[0]
+    first = {}
+    for pair in before_fragment.partition("?")[2].split("&"):
+        key, _, value = (unquote_plus(side) for side in pair.partition("="))
+        if value:
+            first.setdefault(key, value)
+    named = [number_or_none(([first[k] for k in first if k.lower() in axis] or [""])[-1]) for axis in AXES]
+    if None not in named:
+        return tuple(named) if is_place(*named) else None
+    pairs = [first_two_numbers(first[k]) for k in ("origins", "origin", "source", "path") if k in first]
+    return next((p for p in pairs if p and is_place(*p)), None)
 
 
 def _table(folder, name):
@@ -64,13 +57,21 @@ def _table(folder, name):
 
 
 def test_url_point_matches_python(spark, sf001):
-    want = {r["id"]: _url_point(r["path"], r["query_string"]) for r in _table(sf001, "request_logs")}
+    want = {r["id"]: expected_point(r["path"], r["query_string"]) for r in _table(sf001, "request_logs")}
     got = {r["id"]: (None if r["lat"] is None else (r["lat"], r["lng"]))
            for r in jobs.url_point(spark, sf001).collect()}
     bad = [i for i in want if want[i] != got[i]]
     assert not bad, [(i, want[i], got[i]) for i in bad[:5]]
 
 
+def test_a_query_ends_at_the_first_hash_sign(spark):
+    rows = ["/x#f?lat=12.5&lng=77.5", "/x?lat=12.5&lng=77.5#f?lat=1", "/x?lat=1#f&lng=2", "/x", None, "/x?a=1?b=2&c==3&d=&e"]
+    df = spark.createDataFrame(list(enumerate(rows)), "id long, url string")
+    got = {r.id: [(p.position, p.key, p.value) for p in r.ps] for r in df.select("id", urls.params(F.col("url")).alias("ps")).collect()}
+    assert got == {0: [], 1: [(1, "lat", "12.5"), (2, "lng", "77.5")], 2: [(1, "lat", "1")], 3: [], 4: [],
+                   5: [(1, "a", "1?b=2"), (2, "c", "=3")]}
+
+
 def _ring_contains(ring, x, y):
     inside = False
     for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
