@@ -77,10 +77,8 @@ CELL_DEG = 0.1
 # The same for districts, which are larger.
 DISTRICT_CELL_DEG = 0.5
 
-# A request id logged more often than this is spread over this many salts
-# in the request-response join.
+# Rows of one request id, requests or responses, that a single task of their join handles.
 HOT_KEY_ROWS = 100_000
-HOT_KEY_SALTS = 32
 
 # Row bound below which a dimension-side table is broadcast.
 BROADCAST_MAX_ROWS = 2_000_000

@@ -21,35 +21,73 @@ UNION_COLUMNS = ["id", "requestid", "api_type", "api_version", "bunit_id", "tena
                  "session_id", "searched_latitude", "searched_longitude", "source"]
 
 
+def only_requested(responses: DataFrame, requests: DataFrame, max_words: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """The responses that may belong to one of the requests: all that do, and about one in
+    a hundred of the others.
+
+    The request ids go into a Bloom filter of 64-bit words, one word for every four ids.
+    The words are broadcast, so other responses are dropped where they are read and never
+    shuffled. With more than `max_words` words all responses stay; the join sorts them out."""
+    words = requests.select("requestid").where(F.col("requestid").isNotNull()).count() // 4 + 1
+    if words > max_words:
+        return responses
+    word = F.pmod(F.xxhash64("requestid"), F.lit(words)).alias("_word")
+    bits = " | ".join(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(requestid, 1), {6 * i}) & 63 as int))" for i in range(5))
+    filled = (requests.where(F.col("requestid").isNotNull()).select(word, F.expr(bits).alias("_bits"))
+              .groupBy("_word").agg(F.bit_or("_bits").alias("_filled")))
+    return (responses.select("*", word, F.expr(bits).alias("_bits")).join(F.broadcast(filled), "_word")
+            .where(F.col("_bits").bitwiseAND(F.col("_filled")) == F.col("_bits")).select(*responses.columns))
+
+
+def _frequent(rows: DataFrame, name: str, task_rows: int) -> DataFrame:
+    """Request ids with more than `task_rows` rows, and into how many parts to split them.
+    A sketch of bounded size finds them in one pass without a shuffle: at most 1,000 ids,
+    among them every id that makes up a noticeable share of the rows."""
+    top = rows.agg(F.expr("approx_top_k(requestid, 1000, 10000)").alias("top")).select(F.inline("top"))
+    return top.where(F.col("count") > task_rows).select(
+        F.col("item").alias("requestid"), F.ceil(F.col("count") / task_rows).cast("int").alias(name))
+
+
 def attach_responses(requests: DataFrame, responses: DataFrame, partitions: int | None = None,
-                     hot_rows: int = config.HOT_KEY_ROWS, salts: int = config.HOT_KEY_SALTS) -> DataFrame:
+                     task_rows: int = config.HOT_KEY_ROWS, few_requests: bool = False) -> DataFrame:
     """Left join of requests to every response of their request id, with no
     time bound; a null request id matches nothing.
 
     Both sides grow with the logs, so both are hash-partitioned on the
     request id into the session's shuffle partition count (or `partitions`)
     and joined there; the CPU-heavy parsing that follows runs in those
-    partitions, which AQE leaves at the requested number. A request id
-    logged more than `hot_rows` times is spread over `salts` partitions, its
-    responses copied to each; the hot ids are found by a partial count and
-    broadcast (at most rows / hot_rows of them)."""
+    partitions, which AQE leaves at the requested number. With `few_requests`, as in one
+    window or one batch, responses to others are dropped before the shuffle.
+
+    An id with more than `task_rows` requests or responses is split on that side, and the
+    rows of the other side are copied to each part. Copies of a request that meet no
+    response in their part are dropped again: a split id has responses in another."""
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     resp = responses.select(
         "requestid", F.col("data").alias("response_data"),
         F.col("created_at").alias("response_created_at")).where(F.col("requestid").isNotNull())
     keyed = requests.where(F.col("requestid").isNotNull())
-    hot = F.broadcast(keyed.groupBy("requestid").count().where(F.col("count") > hot_rows)
-                      .select("requestid", F.lit(True).alias("_hot")))
-    keyed = (keyed.join(hot, "requestid", "left")
-             .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("id"), F.lit(salts)))
-                         .otherwise(F.lit(0)).cast("int")).drop("_hot"))
-    resp = (resp.join(hot, "requestid", "left")
-            .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                           .otherwise(F.array(F.lit(0)))))
-            .drop("_hot"))
-    joined = (keyed.repartition(n, "requestid", "_salt")
-              .join(resp.repartition(n, "requestid", "_salt"), ["requestid", "_salt"], "left")
-              .select(*[c for c in requests.columns], "response_data", "response_created_at"))
+    if few_requests:
+        resp = only_requested(resp, keyed)
+    # Estimates may differ from run to run, so both sides must split by the same ones.
+    hot = _frequent(keyed, "_asked", task_rows).join(_frequent(resp, "_answered", task_rows), "requestid", "full").collect()
+    key, both = ["requestid"], [*requests.columns, "response_data", "response_created_at"]
+    if hot:
+        key = ["requestid", "_a", "_b"]
+        hot = F.broadcast(requests.sparkSession.createDataFrame(hot, "requestid string, _asked int, _answered int"))
+
+        def parted(rows, own, other, part, copy, spread):
+            return (rows.join(hot, "requestid", "left")
+                    .withColumn(part, F.when(F.col(own) > 1, F.pmod(spread, F.col(own))).otherwise(F.lit(0)).cast("int"))
+                    .withColumn(copy, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1))))
+
+        keyed = parted(keyed, "_asked", "_answered", "_a", "_b", F.xxhash64("id")).drop("_asked")
+        resp = (parted(resp, "_answered", "_asked", "_b", "_a", F.xxhash64("response_created_at", "response_data"))
+                .drop("_asked", "_answered").withColumn("_met", F.lit(True)))
+    joined = keyed.repartition(n, *key).join(resp.repartition(n, *key), key, "left")
+    if hot:
+        joined = joined.where(F.col("_met") | F.col("_answered").isNull())
+    joined = joined.select(*both)
     # Rows without a request id match nothing; they skip the shuffle so that
     # many of them cannot pile up in the partition of the null key.
     unkeyed = (requests.where(F.col("requestid").isNull())

@@ -116,6 +116,45 @@ def rank_report(api_rollup: DataFrame, compared: DataFrame,
     return rows.withColumn("position", F.row_number().over(w)).select(*REPORT_COLUMNS)
 
 
+def month_changes(rollup: DataFrame) -> DataFrame:
+    """Each area's count of a month beside that of the month before, for every month after the
+    first that has a report up to the last. Areas that occur in one of the two months are
+    there, with 0 for the other.
+
+    Each count is sent to its own month and to the next, where one aggregation puts them
+    side by side; that treats null keys as equal, as a join wouldn't."""
+    keys = ["month", "report_group", "level", "pincode", "district", "state"]
+    span = rollup.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    none = F.lit(0).cast("long")
+    later = F.add_months("month", 1).alias("month")
+    both = rollup.select(*keys, "hit_count", none.alias("previous_hit_count")).unionByName(
+        rollup.select(later, *keys[1:], none.alias("hit_count"), F.col("hit_count").alias("previous_hit_count")))
+    sums = both.groupBy(*keys).agg(F.sum("hit_count").alias("hit_count"), F.sum("previous_hit_count").alias("previous_hit_count"))
+    change = F.col("hit_count") - F.col("previous_hit_count")
+    return (sums.join(F.broadcast(span), (F.col("month") > F.col("first")) & (F.col("month") <= F.col("last"))).drop("first", "last")
+            .withColumn("change", change)
+            .withColumn("change_percent", F.when(F.col("previous_hit_count") != 0, 100 * change / F.col("previous_hit_count"))))
+
+
+def unified_pincodes(rows: DataFrame, official: DataFrame, zone: str = config.ZONE) -> DataFrame:
+    """Reportable rows per month and pincode, under one district and state for each pincode:
+    those in `official` (pincode, district, state) if both are usable, else the pair of
+    trimmed names that most of its rows carry, ties to the lowest by code point.
+
+    Rows are counted once by month, pincode and names as written; all else comes from
+    these counts, so a pincode with many rows is no burden for a task."""
+    counts = (rows.groupBy(timecols.local_month(F.col("created_at"), zone).alias("month"), "pincode", "district", "state")
+              .agg(F.count(F.lit(1)).alias("n")))
+    votes = counts.groupBy("pincode", text.trim_ws(F.col("district")).alias("district"), text.trim_ws(F.col("state")).alias("state")).agg(F.sum("n").alias("n"))
+    chosen = votes.groupBy("pincode").agg(F.min(F.struct((-F.col("n")).alias("n"), "district", "state")).alias("most"))
+    known = official.where(_usable(F.col("district")) & _usable(F.col("state"))).select(
+        "pincode", F.struct("district", "state").alias("known"))
+    names = chosen.join(known, "pincode", "left").select(
+        "pincode", *(F.coalesce(F.col(f"known.{c}"), F.col(f"most.{c}")).alias(c) for c in ("district", "state")))
+    months = counts.groupBy("month", "pincode").agg(F.sum("n").alias("hit_count"), F.count(F.lit(1)).alias("name_pairs"))
+    return months.join(names, "pincode").select("month", "pincode", "district", "state", "hit_count", "name_pairs")
+
+
 def touched_months_of(windows: DataFrame, start: str, end: str) -> DataFrame:
     """Adds `month` per calendar month (of instants already in local wall
     time, as timestamp_ntz) that [start, end) overlaps."""

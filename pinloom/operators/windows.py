@@ -64,6 +64,18 @@ def next_window(ledger: DataFrame, pipeline: str = config.DEFAULT_PIPELINE,
     return we, we + dt.timedelta(days=days), 0, latest["status"]
 
 
+def missed_windows(ledger: DataFrame, start: dt.datetime, as_of: dt.datetime, pipeline: str = config.DEFAULT_PIPELINE,
+                   days: int = config.WINDOW_DAYS, zone: str = config.ZONE) -> dict[dt.datetime, int]:
+    """The consecutive windows from `start` on that end by `as_of` and have no SUCCESS row in
+    the pipeline's ledger, with the cursor of the row they have, 0 if none."""
+    rows = ledger_instants(ledger.where(F.col("pipeline_name") == pipeline), zone).select("ws", "status", "last_processed_id").collect()
+    known = {_aware(r["ws"]): r for r in rows if r["ws"]}
+    count = max(0, (as_of - start) // dt.timedelta(days=days))
+    closed = [start + i * dt.timedelta(days=days) for i in range(count)]
+    return {w: (known[w]["last_processed_id"] or 0) if w in known else 0 for w in closed
+            if w not in known or known[w]["status"] != "SUCCESS"}
+
+
 def _aware(value: dt.datetime) -> dt.datetime:
     """Python datetimes collected from Spark are naive local times of the
     driver process; make them aware."""
@@ -138,6 +150,18 @@ def upsert_ledger(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kept.unionByName(new_rows.select(*LEDGER_COLUMNS))
 
 
+def advance_ledger(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The ledger of a stream after a batch whose windows are `new_rows`. Each window keeps
+    its greatest cursor; the latest window of a pipeline is RUNNING and all before it are a
+    SUCCESS, also while late rows still come in. Applying a batch twice changes nothing else."""
+    both = ledger.select(*LEDGER_COLUMNS).unionByName(new_rows.select(*LEDGER_COLUMNS))
+    rows = both.groupBy("pipeline_name", "window_start").agg(
+        F.max("window_end").alias("window_end"), F.max("last_processed_id").alias("last_processed_id"), F.max("updated_at").alias("updated_at"))
+    latest = rows.groupBy("pipeline_name").agg(F.max("window_start").alias("latest"))
+    status = F.when(F.col("window_start") == F.col("latest"), "RUNNING").otherwise("SUCCESS")
+    return rows.join(latest, "pipeline_name").withColumn("status", status).select(*LEDGER_COLUMNS)
+
+
 def window_progress(ledger: DataFrame, requests: DataFrame, zone: str = config.ZONE,
                     allowed=config.ALLOWED_API_TYPES) -> DataFrame:
     """Per ledger row: eligible requests of its bounds, those at or below its

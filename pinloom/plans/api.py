@@ -32,26 +32,38 @@ DETAIL_COLUMNS = ["window_start", "window_end", "source", "id", "requestid", "se
                   "geo_pincode", "geo_district", "geo_state"]
 
 
-def _windowed(df: DataFrame, ts: str, start, end, anchor, days) -> DataFrame:
+def windowed(df: DataFrame, ts: str, start, end, windows, anchor, days) -> DataFrame:
+    """`df` with the window of each row: [start, end) if given, else that of its `ts` on the
+    grid of the anchor, and only those in `windows` if given."""
     if start is not None:
         return (df.withColumn("window_start", timecols.lit_instant(start))
                 .withColumn("window_end", timecols.lit_instant(end)))
-    return src.with_window(df, ts, anchor, days)
+    df = src.with_window(df, ts, anchor, days)
+    return df if windows is None else df.where(F.col("window_start").isin(*map(timecols.lit_instant, windows)))
+
+
+def bounds(start, end, windows, anchor, days) -> tuple[dt.datetime, dt.datetime | None]:
+    """The times between which rows are read, for the scan to skip others."""
+    if start is not None:
+        return start, end
+    return (min(windows), max(windows) + dt.timedelta(days=days)) if windows else (anchor, end)
 
 
 def union_rows(t, start: dt.datetime | None = None, end: dt.datetime | None = None,
-               anchor: dt.datetime = config.ANCHOR, days: int = config.WINDOW_DAYS,
-               allowed=config.ALLOWED_API_TYPES, session_types=config.SESSION_API_TYPES) -> DataFrame:
+               windows: list[dt.datetime] | None = None, anchor: dt.datetime = config.ANCHOR, days: int = config.WINDOW_DAYS,
+               allowed=config.ALLOWED_API_TYPES, session_types=config.SESSION_API_TYPES,
+               few_requests: bool | None = None) -> DataFrame:
     """Joined request rows plus scanned session rows, with their window.
 
-    With start and end, one window [start, end); otherwise every window of
-    the span, each row in the window of its own created_at."""
-    lo = start if start is not None else anchor
-    req = _windowed(src.scan_requests(t.request_logs, lo, end, allowed), "created_at",
-                    start, end, anchor, days)
-    ses = _windowed(src.scan_sessions(t.session_activities, lo, end, session_types), "created_at",
-                    start, end, anchor, days)
-    joined = logs.attach_responses(req, t.response_logs)
+    With start and end, one window [start, end); with `windows`, those that start
+    then; otherwise every window of the span, each row in the window of its own
+    created_at. `few_requests` says that most responses belong to other requests, as
+    they do outside of some windows."""
+    lo, hi = bounds(start, end, windows, anchor, days)
+    req = windowed(src.scan_requests(t.request_logs, lo, hi, allowed), "created_at", start, end, windows, anchor, days)
+    ses = windowed(src.scan_sessions(t.session_activities, lo, hi, session_types), "created_at", start, end, windows, anchor, days)
+    some = start is not None or windows is not None
+    joined = logs.attach_responses(req, t.response_logs, few_requests=some if few_requests is None else few_requests)
     return logs.union_sources(joined, ses)
 
 
@@ -101,13 +113,19 @@ def overlay(df: DataFrame) -> DataFrame:
     return df.withColumn("address", F.col("src_address"))
 
 
+def rejected_id() -> F.Column:
+    """What names a dropped row: the first non-empty of session id, request id and row id."""
+    return F.coalesce(text.blank_to_null(F.col("session_id")), text.blank_to_null(F.col("requestid")), F.col("id").cast("string"))
+
+
 def enriched_detail(t, start: dt.datetime | None = None, end: dt.datetime | None = None,
                     anchor: dt.datetime = config.ANCHOR, days: int = config.WINDOW_DAYS,
-                    cell_deg: float = config.CELL_DEG, **scan) -> DataFrame:
+                    cell_deg: float = config.CELL_DEG, dropped: bool = False, **scan) -> DataFrame:
     """Kept rows with every intermediate column: window, source ids, point,
-    matched area, source and spatial fields, and the 11 output columns."""
+    matched area, source and spatial fields, and the 11 output columns. With `dropped`
+    the other rows are there too, told apart by their outcome."""
     parsed = parsed_rows(t, start=start, end=end, anchor=anchor, days=days, **scan)
-    kept = (logs.clean_source_fields(parsed.where(F.col("outcome") == "kept"))
+    kept = (logs.clean_source_fields(parsed if dropped else parsed.where(F.col("outcome") == "kept"))
             .withColumn("lat", F.col("point.lat")).withColumn("lng", F.col("point.lng")))
     located = overlay(resolve_areas(kept, t, 0.0, cell_deg))
     session = F.col("source") == "session"
@@ -121,7 +139,14 @@ def enriched_detail(t, start: dt.datetime | None = None, end: dt.datetime | None
            .withColumn("latitude", F.col("lat")).withColumn("longitude", F.col("lng")))
     for c in ("tenant_id", "api_type", "api_version", "state", "district", "pincode", "address"):
         out = out.withColumn(c, text.blank_to_null(F.col(c)))
-    return out.select(*ENRICHED_COLUMNS, *DETAIL_COLUMNS)
+    return out.select(*ENRICHED_COLUMNS, *DETAIL_COLUMNS, "outcome")
+
+
+def loaded_rows(t, **kw) -> DataFrame:
+    """What a load keeps of its logged rows: the enriched columns, window_start, the outcome
+    and, for dropped rows, the id that the dead-letter list names them by."""
+    rows = enriched_detail(t, dropped=True, **kw)
+    return rows.select(*ENRICHED_COLUMNS, "window_start", F.when(F.col("outcome") != "kept", rejected_id()).alias("rejected_id"), "outcome")
 
 
 def span_detail(t) -> DataFrame:

@@ -253,20 +253,32 @@ def lookup_by_pincode(spark, folder):
 
 # ---------------------------------------------------------------- enrichment
 
+def _enriched(t: Tables) -> DataFrame:
+    return api.span_detail(t).select(*api.ENRICHED_COLUMNS)
+
+
+def _located(t: Tables) -> DataFrame:
+    return subs.span_detail(t).select(*subs.SUBMISSION_OUTPUT)
+
+
 def enrich_api_logs(spark, folder):
-    return api.span_detail(_t(spark, folder)).select(*api.ENRICHED_COLUMNS)
+    """Loads every window: enriched rows, dead letters, rows without an area, and ledger."""
+    return runs.enrich_span(_t(spark, folder), _work(spark)).select(*api.ENRICHED_COLUMNS)
 
 
 def enrich_submissions(spark, folder):
-    return subs.span_detail(_t(spark, folder)).select(*subs.SUBMISSION_OUTPUT)
+    """Exports the submissions of every window, each different row once, and returns all."""
+    t = _t(spark, folder)
+    starts = runs.span_windows(t, ("submissions",), "server_created_at")
+    return runs.load_submissions(t, _work(spark), starts).select(*subs.SUBMISSION_OUTPUT)
 
 
 def reportable_rows(spark, folder):
-    return reports.reportable(enrich_api_logs(spark, folder)).select(*api.ENRICHED_COLUMNS)
+    return reports.reportable(_enriched(_t(spark, folder))).select(*api.ENRICHED_COLUMNS)
 
 
 def incomplete_rows(spark, folder):
-    e = enrich_api_logs(spark, folder)
+    e = _enriched(_t(spark, folder))
     missing = None
     for c in ("pincode", "district", "state"):
         m = F.col(c).isNull() | (F.col(c) == "")
@@ -305,7 +317,7 @@ def resolve_unlocated_by_pincode(spark, folder):
 # ---------------------------------------------------------------- reports
 
 def monthly_counts(spark, folder):
-    return reports.monthly_counts(enrich_api_logs(spark, folder), ZONE)
+    return reports.monthly_counts(_enriched(_t(spark, folder)), ZONE)
 
 
 def tag_report_groups(spark, folder):
@@ -317,7 +329,7 @@ def geo_rollup(spark, folder):
 
 
 def submission_rollup(spark, folder):
-    return reports.submission_rollup(enrich_submissions(spark, folder), ZONE)
+    return reports.submission_rollup(_located(_t(spark, folder)), ZONE)
 
 
 def compare_sources(spark, folder):
@@ -330,7 +342,28 @@ def rank_report(spark, folder):
 
 
 def monthly_report(spark, folder):
-    return rank_report(spark, folder)
+    """Publishes the reports of every month and returns them."""
+    t = _t(spark, folder)
+    return runs.publish_months(t, _enriched(t), _located(t), f"{_work(spark)}/reports")
+
+
+def report_without_submissions(spark, folder):
+    """Publishes the reports of every month where submissions aren't exported."""
+    t = _t(spark, folder)
+    return runs.publish_months(t, _enriched(t), None, f"{_work(spark)}/reports")
+
+
+def monthly_report_changes(spark, folder):
+    """Which areas gained, lost, appeared or vanished from one month's reports to the next."""
+    return reports.month_changes(geo_rollup(spark, folder))
+
+
+def unified_pincode_report(spark, folder):
+    """Monthly hits per pincode under one district and state, however they are spelled in the rows."""
+    t = _t(spark, folder)
+    rows = reports.reportable(_enriched(t)).where(F.col("created_at").isNotNull())
+    official = hierarchy.lookup_by_pincode(rows.select("pincode"), t.areas, t.boundaries)
+    return reports.unified_pincodes(rows, official, ZONE)
 
 
 def top_pincodes_per_group(spark, folder):
@@ -339,13 +372,13 @@ def top_pincodes_per_group(spark, folder):
 
 
 def daily_state_hits(spark, folder):
-    r = reports.reportable(enrich_api_logs(spark, folder))
+    r = reports.reportable(_enriched(_t(spark, folder)))
     return (r.groupBy(timecols.local_date(F.col("created_at"), ZONE).alias("day"), "state")
             .agg(F.count(F.lit(1)).alias("hits")))
 
 
 def brand_monthly_activity(spark, folder):
-    e = enrich_api_logs(spark, folder).where(F.col("created_at").isNotNull())
+    e = _enriched(_t(spark, folder)).where(F.col("created_at").isNotNull())
     p6 = text.report_pincode(F.col("pincode"))
     ok = (p6.isNotNull() & reports._usable(F.col("district")) & reports._usable(F.col("state")))
     e = e.withColumn("_ok", ok).withColumn("_p6", F.when(ok, p6))
@@ -358,7 +391,7 @@ def brand_monthly_activity(spark, folder):
 def approx_distinct_points_per_pincode(spark, folder):
     """Distinct rounded points per month and pincode, counted exactly by a
     two-level aggregation (which is within any approximation bound)."""
-    r = reports.reportable(enrich_api_logs(spark, folder)).where(F.col("created_at").isNotNull())
+    r = reports.reportable(_enriched(_t(spark, folder))).where(F.col("created_at").isNotNull())
     pts = r.select(timecols.local_month(F.col("created_at"), ZONE).alias("month"), "pincode",
                    F.round("latitude", 6).alias("la"), F.round("longitude", 6).alias("lo")).distinct()
     return pts.groupBy("month", "pincode").agg(F.count(F.lit(1)).alias("approx_points"))
@@ -661,20 +694,19 @@ def submissions_backfill(spark, folder):
     return runs.submissions_backfill(spark, folder, _work(spark), runs=2)
 
 
-def report_month_backfill(spark, folder, first: dt.date | None = None, last: dt.date | None = None):
-    """Backfills the months from `first` to `last`; by default every month
-    after the first touched one."""
-    t = _t(spark, folder)
-    months = runs.report_months(runs.span_windows(t), config.WINDOW_DAYS)
-    first = first or (months[1] if len(months) > 1 else months[0])
-    last = last or months[-1]
-    return runs.report_month_backfill(spark, folder, _work(spark), first, last)
+def backfill_missed_windows(spark, folder):
+    """Loads the windows of the 90 days from the anchor on that the ledger doesn't call a success."""
+    return runs.backfill_missed_windows(spark, folder, _work(spark), config.ANCHOR + dt.timedelta(days=90))
 
 
 def incremental_load(spark, folder):
     return loads.incremental_load(spark, folder, _work(spark))
 
 
+def streaming_rejected_ids(spark, folder):
+    return loads.streaming_rejected_ids(spark, folder, _work(spark))
+
+
 def streaming_monthly_counts(spark, folder):
     return loads.streaming_monthly_counts(spark, folder, _work(spark))
 

@@ -15,9 +15,11 @@ from pinloom import config
 from pinloom.functions import timecols
 from pinloom.operators import reports, windows
 from pinloom.plans import api, submissions as subs
+from pinloom.operators.common import computed_once
 from pinloom.sources import sinks
 from pinloom.sources import tables as src
 from pinloom.sources.tables import Tables
+from pinloom.sources.versions import Versions
 
 LEDGER_OUT = ["pipeline_name", "window_start", "window_end", "last_processed_id", "status"]
 
@@ -52,12 +54,39 @@ def report_months(starts: list[dt.datetime], days: int, zone: str = config.ZONE)
     return sorted(months)
 
 
-# ---------------------------------------------------------------- enriched API table
-
-def load_windows(t: Tables, path: str, starts: list[dt.datetime], days: int = config.WINDOW_DAYS) -> None:
-    """Enrich and write the given windows, replacing their earlier rows."""
-    rows = api.span_detail(t).where(F.col("window_start").isin(*[F.lit(s) for s in starts]))
-    sinks.write_enriched(t.spark, rows.select(*api.ENRICHED_COLUMNS, "window_start"), path, starts)
+# ---------------------------------------------------------------- loads of windows
+
+def load_windows(t: Tables, path: str, starts: list[dt.datetime], days: int = config.WINDOW_DAYS,
+                 anchor: dt.datetime | None = None) -> None:
+    """Load the API logs of the given windows into the tables under `path`: the enriched rows
+    and the dead letters, which change together, and the rows that got a point but no area.
+    Earlier rows of these windows are replaced. All windows are loaded by one plan; they lie
+    on the grid of `anchor`, or of the first of them."""
+    rows = api.loaded_rows(t, windows=starts, anchor=anchor or min(starts), days=days)
+    sinks.write_enriched(t.spark, rows, os.path.join(path, "enriched_api"), starts)
+    fresh = sinks.read_enriched(t.spark, os.path.join(path, "enriched_api")).where(
+        F.col("window_start").isin(*map(timecols.lit_instant, starts)))
+    unresolved = fresh.where(no_area()).select(*sinks.UNRESOLVED_COLUMNS[:-1], F.lit("api").alias("source"))
+    sinks.unresolved(t.spark, os.path.join(path, "unresolved_api")).replace(unresolved, starts)
+
+
+def load_submissions(t: Tables, path: str, starts: list[dt.datetime], days: int = config.WINDOW_DAYS,
+                     anchor: dt.datetime | None = None) -> DataFrame:
+    """Add the submissions of the given windows to the output under `path`, unless they are
+    there already, and replace these windows' located submissions without an area and their
+    counts of submissions to unknown surveys. Returns the located submissions of the
+    windows, those that were there included."""
+    window = {"windows": starts, "anchor": anchor or min(starts), "days": days}
+    rows = computed_once(subs.enriched_detail(t, **window).select(*subs.SUBMISSION_OUTPUT, "window_start"))
+    sinks.insert_new(t.spark, rows.select(*subs.SUBMISSION_OUTPUT), os.path.join(path, "enriched_submissions"), subs.SUBMISSION_OUTPUT)
+    nothing = F.lit(None).cast("string")
+    unresolved = rows.where(no_area()).select(
+        "window_start", nothing.alias("api_type"), "latitude", "longitude", F.lit(None).cast("timestamp").alias("created_at"),
+        F.lit("submissions").alias("source"))
+    sinks.unresolved(t.spark, os.path.join(path, "unresolved_submissions")).replace(unresolved, starts)
+    unknown = unmatched_survey_summary(subs.submission_rows(t, **window)).withColumn("source", F.lit("submissions"))
+    sinks.unmatched_surveys(t.spark, os.path.join(path, "unmatched_surveys")).replace(unknown, starts)
+    return rows
 
 
 def write_enriched_scenario(spark: SparkSession, folder: str, path: str) -> DataFrame:
@@ -66,7 +95,7 @@ def write_enriched_scenario(spark: SparkSession, folder: str, path: str) -> Data
     starts = span_windows(t)
     load_windows(t, path, starts)
     load_windows(t, path, starts[:2])
-    return sinks.read_enriched(spark, path).select(*api.ENRICHED_COLUMNS, "window_start")
+    return sinks.read_enriched(spark, os.path.join(path, "enriched_api"))
 
 
 def read_evolved_output(spark: SparkSession, *paths: str) -> DataFrame:
@@ -135,65 +164,68 @@ def reports_for(t: Tables, api_rows: DataFrame, sub_rows: DataFrame, zone: str =
     return reports.rank_report(rolled, compared)
 
 
-def publish_months(t: Tables, api_rows: DataFrame, sub_rows: DataFrame, path: str,
-                   months: list[dt.date], zone: str = config.ZONE) -> DataFrame:
+def _within(rows: DataFrame, ts: str, months: list[dt.date], zone: str) -> DataFrame:
+    """The rows of some months; files of other times are skipped."""
+    if not months:
+        return rows.limit(0)
+    off = dt.timedelta(seconds=timecols.offset_seconds(zone))
+    first = dt.datetime.combine(min(months), dt.time(), dt.timezone.utc) - off
+    end = dt.datetime.combine(max(months) + dt.timedelta(days=31), dt.time(), dt.timezone.utc) - off
+    return rows.where((F.col(ts) >= timecols.lit_instant(first)) & (F.col(ts) < timecols.lit_instant(end))
+                      & timecols.local_month(F.col(ts), zone).isin(*months))
+
+
+def publish_months(t: Tables, api_rows: DataFrame, sub_rows: DataFrame | None, path: str,
+                   months: list[dt.date] | None = None, zone: str = config.ZONE) -> DataFrame:
     """Publish the reports of the given months from enriched rows, replacing
-    each month whole; returns every published report read back."""
+    each month whole; returns every published report read back. By default these are all
+    months that have rows to report or an earlier report. Without an output of
+    submissions, or with one that lacks a needed column, no submission counts."""
+    if sub_rows is None or not {"pincode", "district", "state", "server_created_at"} <= set(sub_rows.columns):
+        sub_rows = t.spark.createDataFrame([], "pincode string, district string, state string, server_created_at timestamp")
+    if months is not None:
+        api_rows, sub_rows = _within(api_rows, "created_at", months, zone), _within(sub_rows, "server_created_at", months, zone)
     sinks.publish_reports(t.spark, reports_for(t, api_rows, sub_rows, zone), path, months)
     return sinks.read_reports(t.spark, path)
 
 
-def report_month_backfill(spark: SparkSession, folder: str, path: str,
-                          first: dt.date, last: dt.date) -> DataFrame:
-    """Publish all months, then recompute and republish [first, last]; the
-    reports of those months read back."""
-    t = Tables(spark, folder)
-    every = reports_for(t, api.span_detail(t), subs.span_detail(t))
-    months = report_months(span_windows(t), config.WINDOW_DAYS)
-    sinks.publish_reports(spark, every, path, months)
-    chosen = [m for m in months if first <= m <= last]
-    sinks.publish_reports(spark, every, path, chosen)
-    return sinks.read_reports(spark, path).where(F.col("month").between(F.lit(first), F.lit(last)))
+def publish_loaded(t: Tables, path: str, months: list[dt.date] | None = None, zone: str = config.ZONE) -> DataFrame:
+    """Publish reports from the tables that loads have written under `path`."""
+    stored = os.path.join(path, "enriched_submissions")
+    sub_rows = t.spark.read.parquet(stored) if sinks.exists(t.spark, stored) else None
+    return publish_months(t, sinks.read_enriched(t.spark, os.path.join(path, "enriched_api")), sub_rows,
+                          os.path.join(path, "reports"), months, zone)
+
+
+def report_month_backfill(t: Tables, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Recompute the reports of the months from `first` to `last` from the tables that loads have
+    written under `path`, and replace these; returns them. Other months' files aren't touched."""
+    months = [dt.date(y, m, 1) for y in range(first.year, last.year + 1) for m in range(1, 13)
+              if (first.year, first.month) <= (y, m) <= (last.year, last.month)]
+    return publish_loaded(t, path, months).where(F.col("month").isin(*months))
 
 
 # ---------------------------------------------------------------- dead letters and follow-ups
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
-    """Dropped rows as (window_start, outcome, id): the id is the first
-    non-empty of session id, request id and row id."""
-    rid = F.coalesce(F.when(F.col("session_id") != "", F.col("session_id")),
-                     F.when(F.col("requestid") != "", F.col("requestid")),
-                     F.col("id").cast("string"))
-    return parsed.where(F.col("outcome") != "kept").select("window_start", "outcome", rid.alias("id"))
+    """Dropped rows as (window_start, outcome, id)."""
+    return parsed.where(F.col("outcome") != "kept").select("window_start", "outcome", api.rejected_id().alias("id"))
 
 
-def write_rejected(t: Tables, path: str, ws: dt.datetime, we: dt.datetime) -> None:
-    """Replace the window's dead-letter ids, partitioned by window and outcome."""
-    rows = rejected_rows(api.parsed_rows(t, start=ws, end=we)).drop("window_start")
-    rows.write.mode("overwrite").partitionBy("outcome").parquet(
-        os.path.join(path, f"window_key={sinks._key_of(ws)}"))
+def no_area() -> F.Column:
+    """Whether a row has none of pincode, district and state."""
+    return F.concat(*(F.coalesce(F.col(c), F.lit("")) for c in ("pincode", "district", "state"))) == ""
 
 
 def unresolved_of(api_rows: DataFrame, sub_rows: DataFrame) -> DataFrame:
     """Located rows with none of pincode, district and state."""
-    def none_set(df):
-        cond = None
-        for c in ("pincode", "district", "state"):
-            m = F.col(c).isNull() | (F.col(c) == "")
-            cond = m if cond is None else cond & m
-        return df.where(cond)
-    a = none_set(api_rows).select("requestid", "api_type", "lat", "lng", "created_at")
-    s = none_set(sub_rows).select(
+    a = api_rows.where(no_area()).select("requestid", "api_type", "lat", "lng", "created_at")
+    s = sub_rows.where(no_area()).select(
         F.lit(None).cast("string").alias("requestid"), F.lit(None).cast("string").alias("api_type"),
         "lat", "lng", F.lit(None).cast("timestamp").alias("created_at"))
     return a.unionByName(s)
 
 
-def write_unresolved(api_rows: DataFrame, sub_rows: DataFrame, path: str, ws: dt.datetime) -> None:
-    unresolved_of(api_rows, sub_rows).write.mode("overwrite").option("header", True).csv(
-        os.path.join(path, f"window_key={sinks._key_of(ws)}"))
-
-
 def unmatched_survey_summary(rows: DataFrame, sample: int = 10, buckets: int = 64) -> DataFrame:
     """Per window: submissions with a point but no known survey, and a sample
     of up to `sample` of their survey ids, bounded in every task (at most
@@ -210,77 +242,119 @@ def unmatched_survey_summary(rows: DataFrame, sample: int = 10, buckets: int = 6
         F.transform("_s", lambda x: x["survey_id"]).alias("sample_survey_ids"))
 
 
-# ---------------------------------------------------------------- scheduled run
+# ---------------------------------------------------------------- runs that keep a ledger
 
-class LedgerStore:
-    """The run ledger as versioned Parquet folders; each update writes a new
-    version, so a reader never sees a half-written ledger. A new store goes on
-    from the latest complete version in its folder, 0 if there is none."""
+class LedgerStore(Versions):
+    """The run ledger under `path`, which goes on from `first` as long as it is empty."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path, self.version = spark, path, 0
-        done = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "v=*", "_SUCCESS"))
-        found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-        for status in found or []:
-            self.version = max(self.version, int(status.getPath().getParent().getName()[2:]))
+    def __init__(self, spark: SparkSession, path: str, first: DataFrame):
+        super().__init__(spark, path)
+        if not self.latest():
+            self.write(first.select(*windows.LEDGER_COLUMNS))
 
-    def write(self, df: DataFrame) -> None:
-        self.version += 1
-        df.select(*windows.LEDGER_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(self.path, f"v={self.version:06d}"))
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.path, f"v={self.version:06d}"))
-
-    def set_status(self, pipeline: str, ws: dt.datetime, we: dt.datetime, status: str,
-                   cursor: int | None, zone: str) -> None:
-        cur = self.read()
-        row = self.spark.range(1).select(
+    def mark(self, pipeline: str, starts: list[dt.datetime], days: int, status: str, cursors: dict[dt.datetime, int],
+             zone: str = config.ZONE) -> None:
+        """Give windows a status, the time of the change, and their greatest request id."""
+        rows = self.spark.createDataFrame([(w, cursors.get(w, 0)) for w in starts], "ws timestamp, cursor long").select(
             F.lit(pipeline).alias("pipeline_name"),
-            timecols.instant_to_wall(timecols.lit_instant(ws), zone).alias("window_start"),
-            timecols.instant_to_wall(timecols.lit_instant(we), zone).alias("window_end"),
-            F.lit(cursor if cursor is not None else 0).cast("long").alias("last_processed_id"),
-            F.lit(status).alias("status"),
+            timecols.instant_to_wall(F.col("ws"), zone).alias("window_start"),
+            timecols.instant_to_wall(timecols.plus_days(F.col("ws"), days), zone).alias("window_end"),
+            F.col("cursor").alias("last_processed_id"), F.lit(status).alias("status"),
             timecols.instant_to_wall(F.current_timestamp(), zone).alias("updated_at"))
-        self.write(windows.upsert_ledger(cur, row))
+        self.write(windows.upsert_ledger(self.read(), rows))
+
+
+def greatest_ids(t: Tables, starts: list[dt.datetime], days: int = config.WINDOW_DAYS) -> dict[dt.datetime, int]:
+    """The greatest id among the requests of each window, 0 if it has none."""
+    rows = src.scan_requests(t.request_logs, min(starts), max(starts) + dt.timedelta(days=days))
+    found = src.with_window(rows, "created_at", min(starts), days).groupBy("window_start").agg(F.max("id").alias("top")).collect()
+    tops = {r["window_start"].timestamp(): r["top"] for r in found}
+    return {w: tops.get(w.timestamp(), 0) for w in starts}
+
+
+def run_windows(t: Tables, path: str, store: LedgerStore, pipeline: str, starts: list[dt.datetime],
+                cursors: dict[dt.datetime, int], days: int = config.WINDOW_DAYS, zone: str = config.ZONE,
+                submissions: bool = True, reports: bool = True) -> None:
+    """Load windows, refresh the reports of the months they touch, and keep the ledger:
+    RUNNING while at work, then SUCCESS with the greatest request id of each window, or the
+    one in `cursors` if that is greater. A failure marks them FAILED, so that the next run
+    takes them up again; what it has written by then is replaced."""
+    if not starts:
+        return
+    store.mark(pipeline, starts, days, "RUNNING", cursors, zone)
+    try:
+        grids: dict[dt.timedelta, list[dt.datetime]] = {}
+        for w in starts:
+            grids.setdefault((w - config.ANCHOR) % dt.timedelta(days=days), []).append(w)
+        for part in grids.values():
+            load_windows(t, path, part, days)
+            if submissions:
+                load_submissions(t, path, part, days)
+        if reports:
+            publish_loaded(t, path, report_months(starts, days, zone), zone)
+        tops = [top for part in grids.values() for top in greatest_ids(t, part, days).items()]
+        store.mark(pipeline, starts, days, "SUCCESS", {w: max(cursors.get(w, 0), top) for w, top in tops}, zone)
+    except Exception:
+        store.mark(pipeline, starts, days, "FAILED", cursors, zone)
+        raise
+
+
+def enrich_span(t: Tables, path: str, pipeline: str = config.DEFAULT_PIPELINE) -> DataFrame:
+    """Load the API logs of every window of the span at once, with the ledger kept, but
+    without submissions and reports; returns the enriched rows."""
+    store = LedgerStore(t.spark, os.path.join(path, "ledger"), t.window_ledger)
+    run_windows(t, path, store, pipeline, span_windows(t), {}, submissions=False, reports=False)
+    return sinks.read_enriched(t.spark, os.path.join(path, "enriched_api"))
 
 
 def daily_window_run(spark: SparkSession, folder: str, path: str, as_of: dt.datetime,
                      pipeline: str = config.DEFAULT_PIPELINE, days: int = config.WINDOW_DAYS,
                      zone: str = config.ZONE) -> DataFrame:
-    """Pick the next window from the ledger; if it has closed by `as_of`,
-    mark it RUNNING, enrich its API logs into the enriched table, export its
-    submissions, republish the touched months' reports and mark it SUCCESS
-    with the greatest request id loaded. A failure marks it FAILED, so the
-    next run resumes it. The ledger kept under `path` by earlier runs counts; the
-    input ledger only starts it. Returns the ledger after the run."""
+    """Pick the next window from the ledger and run it if it has closed by `as_of`. The
+    ledger kept under `path` by earlier runs counts; the input ledger only starts it.
+    Returns the ledger after the run."""
     t = Tables(spark, folder)
-    store = LedgerStore(spark, os.path.join(path, "ledger"))
-    if not store.version:
-        store.write(t.window_ledger)
+    store = LedgerStore(spark, os.path.join(path, "ledger"), t.window_ledger)
     ws, we, cursor, _ = windows.next_window(store.read(), pipeline, config.ANCHOR, days, zone)
     if we <= as_of:
-        store.set_status(pipeline, ws, we, "RUNNING", cursor, zone)
-        try:
-            detail = api.enriched_detail(t, start=ws, end=we)
-            sinks.write_enriched(spark, detail.select(*api.ENRICHED_COLUMNS, "window_start"),
-                                 os.path.join(path, "enriched_api"), [ws])
-            write_rejected(t, os.path.join(path, "rejected_ids"), ws, we)
-            sub_rows = subs.enriched_detail(t, start=ws, end=we)
-            sinks.insert_new(spark, sub_rows.select(*subs.SUBMISSION_OUTPUT),
-                             os.path.join(path, "enriched_submissions"), subs.SUBMISSION_OUTPUT)
-            write_unresolved(detail, sub_rows, os.path.join(path, "unresolved"), ws)
-            (unmatched_survey_summary(subs.submission_rows(t, ws, we))
-             .write.mode("overwrite").parquet(os.path.join(path, "unmatched_surveys", f"window_key={sinks._key_of(ws)}")))
-            months = report_months([ws], days, zone)
-            all_api = sinks.read_enriched(spark, os.path.join(path, "enriched_api"))
-            all_sub = spark.read.parquet(os.path.join(path, "enriched_submissions"))
-            sinks.publish_reports(spark, reports_for(t, all_api, all_sub, zone),
-                                  os.path.join(path, "reports"), months)
-            top = (src.scan_requests(t.request_logs, ws, we).where(F.col("id") > F.lit(cursor))
-                   .agg(F.max("id").alias("m")).first()["m"])
-            store.set_status(pipeline, ws, we, "SUCCESS", max(cursor, top or 0), zone)
-        except Exception:
-            store.set_status(pipeline, ws, we, "FAILED", cursor, zone)
-            raise
+        run_windows(t, path, store, pipeline, [ws], {ws: cursor}, days, zone)
     return store.read().select(*LEDGER_OUT)
+
+
+def backfill_missed_windows(spark: SparkSession, folder: str, path: str, as_of: dt.datetime,
+                            start: dt.datetime = config.ANCHOR, pipeline: str = config.DEFAULT_PIPELINE,
+                            days: int = config.WINDOW_DAYS, zone: str = config.ZONE, at_once: int = 40) -> DataFrame:
+    """Load every window from `start` on that has closed by `as_of` and that the ledger
+    doesn't call a SUCCESS, whether it failed, was left running or was never begun. Up to
+    `at_once` windows share one plan. Returns the ledger after the run; a second run finds
+    nothing to do."""
+    t = Tables(spark, folder)
+    store = LedgerStore(spark, os.path.join(path, "ledger"), t.window_ledger)
+    missed = windows.missed_windows(store.read(), start, as_of, pipeline, days, zone)
+    for i in range(0, len(missed), at_once):
+        part = dict(list(missed.items())[i:i + at_once])
+        run_windows(t, path, store, pipeline, list(part), part, days, zone)
+    return store.read().select(*LEDGER_OUT)
+
+
+def reload_late_windows(spark: SparkSession, folder: str, path: str, pipeline: str = config.DEFAULT_PIPELINE,
+                        days: int = config.WINDOW_DAYS, zone: str = config.ZONE) -> DataFrame:
+    """Load again every window that got more requests after it was marked SUCCESS. The
+    window's rows under `path` are replaced at once, those of other windows stay. Returns,
+    for each of them, its start by the ledger's clock, how many requests were late, and how
+    many enriched rows it had before and has now. The ledger gets the time of the
+    reload, so a second run reloads nothing."""
+    t = Tables(spark, folder)
+    store = LedgerStore(spark, os.path.join(path, "ledger"), t.window_ledger)
+    ledger = store.read().where(F.col("pipeline_name") == pipeline)
+    late = windows.late_arrivals(ledger, t.request_logs, t.request_arrivals, zone).where("late_requests > 0")
+    late = late.join(ledger.select("window_start", "last_processed_id").distinct(), "window_start").select(
+        timecols.wall_to_instant(F.col("window_start"), zone).alias("ws"), "window_start", "late_requests", "last_processed_id").collect()
+    starts = {r["ws"].astimezone(dt.timezone.utc): r for r in late}
+    table = sinks.api_rows(spark, os.path.join(path, "enriched_api"))
+    before = table.counts("kept")
+    run_windows(t, path, store, pipeline, list(starts), {w: r["last_processed_id"] for w, r in starts.items()}, days, zone, submissions=False)
+    after = table.counts("kept")
+    return spark.createDataFrame(
+        [(r["window_start"], r["late_requests"], before.get(w.timestamp(), 0), after.get(w.timestamp(), 0)) for w, r in starts.items()],
+        "window_start timestamp_ntz, late_requests long, rows_before long, rows_after long")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinloom import config
-from pinloom.functions import points, text, timecols
+from pinloom.functions import points, text
 from pinloom.operators.common import broadcast_if_bounded
 from pinloom.plans import api
 from pinloom.sources import tables as src
@@ -39,23 +39,21 @@ def with_text_point(subs: DataFrame) -> DataFrame:
 
 def submission_rows(t, start: dt.datetime | None = None, end: dt.datetime | None = None,
                     anchor: dt.datetime | None = config.ANCHOR,
-                    days: int = config.WINDOW_DAYS) -> DataFrame:
+                    days: int = config.WINDOW_DAYS, windows: list[dt.datetime] | None = None) -> DataFrame:
     """Scanned submissions with survey columns, text point and, with no
-    explicit range, the load window of their server time."""
-    subs = src.scan_submissions(t.submissions, start, end)
-    if start is None and anchor is not None:
-        subs = src.with_window(subs, "server_created_at", anchor, days)
-    elif start is not None:
-        subs = (subs.withColumn("window_start", timecols.lit_instant(start))
-                .withColumn("window_end", timecols.lit_instant(end)))
+    explicit range, the load window of their server time, which `windows` can restrict."""
+    subs = src.scan_submissions(t.submissions, *api.bounds(start, end, windows, None, days))
+    if start is not None or anchor is not None:
+        subs = api.windowed(subs, "server_created_at", start, end, windows, anchor, days)
     return with_text_point(attach_surveys(subs, t.surveys))
 
 
 def enriched_detail(t, start: dt.datetime | None = None, end: dt.datetime | None = None,
                     radius_m: float = config.FALLBACK_RADIUS_M, cell_deg: float = config.CELL_DEG,
-                    anchor: dt.datetime | None = config.ANCHOR, days: int = config.WINDOW_DAYS) -> DataFrame:
+                    anchor: dt.datetime | None = config.ANCHOR, days: int = config.WINDOW_DAYS,
+                    windows: list[dt.datetime] | None = None) -> DataFrame:
     """Located submissions with area_id, match_type and the output columns."""
-    rows = submission_rows(t, start, end, anchor, days).where(F.col("lat").isNotNull())
+    rows = submission_rows(t, start, end, anchor, days, windows).where(F.col("lat").isNotNull())
     located = api.resolve_areas(rows, t, radius_m, cell_deg)
     return (located
             .withColumn("pincode", text.nonblank(F.col("geo_pincode")))

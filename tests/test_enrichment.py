@@ -4,6 +4,7 @@ tables built here, including broken chains, holes, edges and overlaps."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -166,16 +167,31 @@ def test_active_boundaries_filters(spark):
     assert got == ["g1", "g1b"]
 
 
-def test_hot_request_ids_are_salted_without_changing_rows(spark):
-    # made-up logs: one request id carries most rows, plus a response without a request
-    req = spark.range(0, 5000).select(
-        "id", F.when(F.col("id") < 3000, F.lit("hot")).otherwise(
-            F.concat(F.lit("r"), F.col("id").cast("string"))).alias("requestid"),
-        F.lit("a").alias("api_type"))
-    resp = spark.createDataFrame([("hot", "d1", None), ("hot", "d2", None), ("r4000", "d3", None),
-                                  ("orphan", "d4", None)], "requestid string, data string, created_at timestamp")
-    salted = logs.attach_responses(req, resp, hot_rows=100, salts=8)
-    plain = logs.attach_responses(req, resp, hot_rows=10_000_000)
-    key = ["id", "requestid", "response_data"]
-    assert sorted(salted.select(*key).collect()) == sorted(plain.select(*key).collect())
-    assert salted.where(F.col("requestid") == "hot").count() == 6000
+def test_hot_request_ids_are_split_without_changing_rows(spark):
+    # made-up logs: one id has most requests, one most responses, one many of both
+    def rows(times, extra):
+        return [(i,) for name, n in times.items() for i in [name] * n] + [(r,) for r in extra]
+    req = spark.createDataFrame(rows({"asked": 1500, "both": 700, "answered": 2}, ["alone", None, None]), "requestid string")
+    req = req.withColumn("id", F.monotonically_increasing_id()).withColumn("api_type", F.lit("a"))
+    resp = spark.createDataFrame(rows({"asked": 2, "both": 300, "answered": 2500}, ["orphan", None]), "requestid string")
+    resp = resp.select("requestid", F.monotonically_increasing_id().cast("string").alias("data"), F.lit(None).cast("timestamp").alias("created_at"))
+    req, resp = (spark.createDataFrame(df.collect(), df.schema) for df in (req, resp))
+    want = req.join(resp, "requestid", "left").select("id", "requestid", "data")
+    for few in (False, True):
+        got = logs.attach_responses(req, resp, task_rows=100, few_requests=few).select("id", "requestid", "response_data")
+        assert Counter(got.collect()) == Counter(want.collect())
+        sizes = logs.attach_responses(req, resp, partitions=40, task_rows=100, few_requests=few).groupBy(F.spark_partition_id()).count()
+        assert sizes.agg(F.max("count")).first()[0] < want.count() / 8
+
+
+def test_responses_to_others_are_not_shuffled(spark):
+    resp = spark.range(200_000).select(F.concat(F.lit("r"), F.col("id")).alias("requestid"), F.lit("x").alias("data"))
+    few = spark.createDataFrame([(f"r{i * 999}",) for i in range(10)] + [("unknown",), (None,)], "requestid string")
+    many = spark.range(0, 200_000, 100).select(F.concat(F.lit("r"), F.col("id")).alias("requestid"))
+    for requests, n in ((few, 10), (many, 2000)):
+        left = logs.only_requested(resp, requests)
+        assert left.join(requests, "requestid", "left_semi").count() == n
+        assert left.count() < n + 0.03 * 200_000
+    assert logs.only_requested(resp, few).count() < 1000
+    assert logs.only_requested(resp, few.where("false")).count() == 0
+    assert logs.only_requested(resp, many, max_words=10).count() == 200_000
