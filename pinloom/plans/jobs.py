@@ -105,6 +105,23 @@ def json_fields(spark, folder):
                                      ("pincode", "district", "state", "address")])
 
 
+def payload_paths(spark, folder):
+    """Per endpoint, the paths at which its response payloads hold values, how many do, and of
+    which types, to choose the keys that points and area fields are read from.
+
+    Payloads are walked where they are read; only counts of their paths meet the requests."""
+    t = _t(spark, folder)
+    found = t.response_logs.where("requestid is not null").select("requestid", payload.value_paths(F.col("data")).alias("paths"))
+    # A path with values of two types is there twice, and counts once.
+    marked = F.transform("paths", lambda p, i: F.struct(p["path"].alias("path"), p["type"].alias("type"), (
+        (i == 0) | (F.get(F.col("paths"), i - 1)["path"] != p["path"])).cast("long").alias("first")))
+    answers = found.select("requestid", F.inline(marked)).groupBy("requestid", "path", "type").agg(F.sum("first").alias("payloads"))
+    asked = (src.scan_requests(t.request_logs, config.ANCHOR, None).where("requestid is not null")
+             .groupBy("requestid", "api_type").agg(F.count(F.lit(1)).alias("requests")))
+    return (answers.join(asked, "requestid").groupBy("api_type", "path")
+            .agg(F.sum(F.col("payloads") * F.col("requests")).alias("payloads"), F.array_sort(F.collect_set("type")).alias("types")))
+
+
 def url_fields(spark, folder):
     t = _t(spark, folder)
     p = logs.lateral(_request_params(t), firsts=urls.first_values(F.col("ps")))

@@ -3,6 +3,7 @@ plain Python, over the shared tables."""
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 import re
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinloom.functions import urls
+from pinloom.functions.payload import value_paths
 from pinloom.plans import jobs
 
 
@@ -283,3 +285,41 @@ def test_boundary_audit_matches_python(spark, sf001):
             want[(b["aa_id"], tuple(sorted(issues)))] += 1
     got = Counter((r["aa_id"], tuple(r["issues"])) for r in jobs.boundary_validity_audit(spark, folder).collect())
     assert got == want
+
+
+def paths_of(value, path=None):
+    """(path, type) of every value in parsed JSON."""
+    if isinstance(value, dict):
+        return {p for k, v in value.items() for p in paths_of(v, k if path is None else f"{path}.{k}")}
+    if isinstance(value, list):
+        return {p for v in value for p in paths_of(v, f"{path or ''}[]")}
+    kind = "null" if value is None else "boolean" if isinstance(value, bool) else "string" if isinstance(value, str) else "number"
+    return {(path or "", kind)}
+
+
+def test_paths_of_odd_payloads(spark):
+    # Made-up payloads, some of them no JSON.
+    texts = [r'{"a": [1, {"b": null, "B c": "x]"}], "é": {}, "s": "{\"q\": [1\\", "l": [[1.5, true], [], ["{"]]}', '"top"', " 7 ", "null",
+             "[]", '[[[["deep"]]]]', '{"a.b": {"": 1}}', "[" * 300 + "1" + "]" * 300]
+    wrong = ["{} x", '{"a": 1}, {"b": 2}', "nope", "[1, 2", "", None, "{'a': 1}", "1 2"]
+    df = spark.createDataFrame(list(enumerate(texts + wrong)), "id int, data string")
+    got = [r.p for r in df.select("id", value_paths(F.col("data")).alias("p")).orderBy("id").collect()]
+    assert [[tuple(p) for p in ps] for ps in got[:len(texts)]] == [sorted(paths_of(json.loads(text))) for text in texts]
+    assert got[len(texts):] == [None] * len(wrong)
+
+
+def test_payload_paths_match_python(spark, sf001):
+    asked, want, types = {}, Counter(), {}
+    for r in jobs.scan_requests(spark, sf001).where("requestid is not null").collect():
+        asked.setdefault(r.requestid, []).append(r.api_type)
+    for r in _table(sf001, "response_logs"):
+        try:
+            found = paths_of(json.loads(r["data"] or ""))
+        except ValueError:
+            continue
+        for api_type in asked.get(r["requestid"], []):
+            want.update({(api_type, path) for path, _ in found})
+            for path, kind in found:
+                types.setdefault((api_type, path), set()).add(kind)
+    got = {(r.api_type, r.path): (r.payloads, r.types) for r in jobs.payload_paths(spark, sf001).collect()}
+    assert got == {key: (n, sorted(types[key])) for key, n in want.items()} and got
