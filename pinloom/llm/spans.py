@@ -53,13 +53,16 @@ class Pieces:
     first: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts, kind: np.ndarray) -> "Pieces":
-        """Cut texts into runs of the bytes that the table `kind` flags."""
+    def of(cls, texts: Texts, kind: np.ndarray, cuts: np.ndarray | None = None) -> "Pieces":
+        """Cut texts into runs of the bytes that the table `kind` flags, and these before each
+        byte for which `cuts` is true."""
         data, offset = texts.data, texts.offset
         inside = np.zeros(len(data) + 2, bool)
         inside[1:-1] = kind[data]
         begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         edges = offset[(offset > 0) & (offset < len(data))]
+        if cuts is not None:
+            edges = np.concatenate([edges, np.flatnonzero(cuts[1:]) + 1])
         begins[edges] |= inside[1:-1][edges]
         ends[edges - 1] |= inside[1:-1][edges - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
