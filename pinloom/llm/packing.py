@@ -40,7 +40,7 @@ K1, B = 1.2, 0.75
 #: documents to the same place.
 PROPOSED, SLOTS = 8, 1 << 20
 #: So many documents with the same word stay together; more are split into several groups.
-TOGETHER = 4096
+TOGETHER = 1024
 _PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
