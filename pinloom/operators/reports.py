@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pinloom import config
 from pinloom.functions import text, timecols
-from pinloom.operators.common import broadcast_if_bounded
+from pinloom.operators.common import broadcast_if_bounded, computed_once
 
 REPORT_COLUMNS = ["month", "report_group", "level", "pincode", "district", "state",
                   "hit_count", "submission_count", "position"]
@@ -108,12 +108,24 @@ def rank_report(api_rollup: DataFrame, compared: DataFrame,
     submission count descending, then the level's keys as text."""
     others = (api_rollup.where(F.col("report_group") != all_rows)
               .withColumn("submission_count", F.lit(None).cast("long")))
-    rows = others.unionByName(compared)
-    w = Window.partitionBy("month", "report_group", "level").orderBy(
-        F.col("hit_count").desc(), F.col("submission_count").desc_nulls_last(),
-        F.col("pincode").asc_nulls_first(), F.col("district").asc_nulls_first(),
-        F.col("state").asc_nulls_first())
-    return rows.withColumn("position", F.row_number().over(w)).select(*REPORT_COLUMNS)
+    return numbered(computed_once(others.unionByName(compared))).select(*REPORT_COLUMNS)
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Adds the `position` of each row in its report.
+
+    A report is cut into groups that follow one another in its order: rows of equal counts
+    whose first key starts alike. Tasks number the rows of a group; how many rows the groups
+    before it have comes from their sizes. So no task has to sort a whole report."""
+    report, group = ["month", "report_group", "level"], ["_hits", "_submissions", "_start"]
+    rows = (rows.withColumn("_hits", -F.col("hit_count")).withColumn("_submissions", -F.coalesce("submission_count", F.lit(0)))
+            .withColumn("_start", F.substring(F.coalesce("pincode", "district", "state", F.lit("")), 1, 3)))
+    earlier = Window.partitionBy(*report).orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*report, *group).count().select(
+        *report, *group, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*report, *group).orderBy(*(F.col(c).asc_nulls_first() for c in ("pincode", "district", "state")))
+    return (rows.withColumn("_place", F.row_number().over(inside)).join(before, report + group)
+            .withColumn("position", (F.col("_before") + F.col("_place")).cast("int")).drop(*group, "_before", "_place"))
 
 
 def month_changes(rollup: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -158,3 +159,23 @@ def test_window_rows_use_wall_clock_bounds(spark):
     got = sorted((r.window_start, r.window_end, r.last_processed_id) for r in windows.window_rows(req).collect())
     assert got == [(dt.datetime(2026, 1, 17), dt.datetime(2026, 1, 20), 7),
                    (dt.datetime(2026, 1, 20), dt.datetime(2026, 1, 23), 3)]
+
+
+def test_positions_follow_the_order_of_the_whole_report(spark):
+    rng = random.Random(3)
+    month, rows = dt.date(2026, 2, 1), []
+    for group in ("latlong", "unit"):
+        for level in ("pincode", "district", "state"):
+            keys = {tuple(rng.choice(["56", "5600", "É", "a", "ab", "B"]) + str(rng.randrange(40)) if part >= i else None for part in range(3))
+                    for _ in range(300) for i in [["pincode", "district", "state"].index(level)]}
+            rows += [(month, group, level, *key, rng.choice([1, 1, 1, 2, 30]), rng.randrange(3) if group == "latlong" else None) for key in keys]
+    df = spark.createDataFrame(rows, "month date, report_group string, level string, pincode string, district string, state string, "
+                                     "hit_count long, submission_count long")
+    got = {}
+    for r in reports.numbered(df).collect():
+        got.setdefault((r.report_group, r.level), []).append((r.position, tuple(r)[3:8]))
+    text = lambda c: (c is not None, (c or "").encode())
+    for (group, level), found in got.items():
+        mine = [r[3:] for r in rows if r[1:3] == (group, level)]
+        assert sorted(found) == list(enumerate(sorted(mine, key=lambda r: (-r[3], -(r[4] or 0), *map(text, r[:3]))), 1))
+    assert len(got) == 6
