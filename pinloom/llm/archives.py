@@ -1,7 +1,8 @@
 """Web pages as WARC archives: written in order and in shards, and read back.
 
-Pages are sorted by id over all tasks. Each task writes its range to files under temporary
-names and starts a new file when one is full. Only files of tasks that succeeded get their
+Pages are dealt out by ranges of ids that depend on the pages alone, so the same pages give
+the same files. Each range is written in order to files under temporary names; a new one
+starts when a file is full. Only files of tasks that succeeded get their
 final names and a place in the manifest, so a task that ran twice leaves nothing behind.
 """
 
@@ -18,7 +19,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,8 @@ from pinloom.llm.work import cut, shared_folder
 
 #: A file is full at this many compressed bytes.
 FILE_BYTES = 1 << 30
+#: A task writes a range of pages with about so many bytes before they are compressed.
+PART_BYTES = 1 << 26
 #: The date of records whose pages have none, so that files come out the same each time.
 DATE = "1970-01-01T00:00:00Z"
 _MANIFEST = "name string, path string, records long, bytes long, sha256 string"
@@ -84,7 +86,24 @@ def _marked(pages: DataFrame, least_bytes: int) -> DataFrame:
         repeats.withColumns({"url": F.lit(None).cast("string"), "html": F.lit(None).cast("binary")}))
 
 
-def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, least_bytes: int = 0) -> list[dict]:
+def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Adds `part`: ranges of page_id, in order, with about `part_bytes` bytes each. They follow
+    from the pages alone, so the same pages are always parted alike.
+
+    Bytes are summed up in at most 65,536 cells of equal width, and parts are made of
+    neighbouring cells; a cell isn't split."""
+    low, high = rows.agg(F.min("page_id"), F.max("page_id")).first()
+    width = 1 if low is None else (high - low) // 65536 + 1
+    cell = F.coalesce(F.expr(f"(cast(page_id as decimal(20)) - {low or 0}) div {width}"), F.lit(0)).cast("int")
+    size = F.coalesce(F.length("html"), F.lit(0)).cast("long") + 1000
+    held = rows.groupBy(cell.alias("cell")).agg(F.sum(size).alias("bytes")).toPandas().sort_values("cell")
+    held["part"] = ((held["bytes"].cumsum() - held["bytes"]) // part_bytes).astype("int32")
+    parts = rows.sparkSession.createDataFrame(held[["cell", "part"]], "cell int, part int")
+    return rows.withColumn("cell", cell).join(F.broadcast(parts), "cell").drop("cell")
+
+
+def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, least_bytes: int = 0,
+                   part_bytes: int = PART_BYTES) -> list[dict]:
     """Write a record for each row of `pages` (page_id, url, html) to `folder`, in order
     of page_id, and return the manifest, which is also stored there as manifest.json.
 
@@ -99,8 +118,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        attempt, part = uuid.uuid4().hex, TaskContext.get().partitionId()
-        done, out, last, first, seen = [], None, None, None, 0
+        attempt, done, out, last, first, seen, at, number = uuid.uuid4().hex, [], None, None, None, 0, None, 0
 
         def close() -> None:
             if out is not None:
@@ -108,7 +126,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                 done[-1]["sha256"] = done[-1]["sha256"].hexdigest()
 
         for batch in batches:
-            for page_id, digest, marker, url, html in zip(*(column.to_pylist() for column in batch.columns)):
+            for page_id, digest, marker, url, html, part in zip(*(column.to_pylist() for column in batch.columns)):
                 if html is None:
                     last, first, seen = (page_id, digest), marker, 0
                     continue
@@ -116,9 +134,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                 seen += 1
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)
                 data = packer.compress(record(page_id, url, html, refers_to)) + packer.flush()
-                if out is None or done[-1]["bytes"] + len(data) > file_bytes:
+                if part != at or done[-1]["bytes"] + len(data) > file_bytes:
                     close()
-                    name = f"pages-{part:06d}-{len(done):05d}.warc.gz"
+                    at, number = part, number + 1 if part == at else 0
+                    name = f"pages-{part:06d}-{number:05d}.warc.gz"
                     done.append({"name": name, "path": f"{pending_path}/{attempt}-{name}", "records": 0, "bytes": 0,
                                  "sha256": hashlib.sha256()})
                     out = store.open_output_stream(done[-1]["path"], compression=None)
@@ -130,8 +149,8 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
         if done:
             yield pa.RecordBatch.from_pylist(done)
 
-    rows = _marked(pages, least_bytes).repartitionByRange("page_id")
-    rows = rows.sortWithinPartitions("page_id", "digest", F.col("html").isNotNull())
+    rows = _in_parts(_marked(pages, least_bytes), part_bytes)
+    rows = rows.repartition("part").sortWithinPartitions("part", "page_id", "digest", F.col("html").isNotNull())
     files = [row.asDict() for row in rows.mapInArrow(write, _MANIFEST).collect()]  # a row for each file
     files.sort(key=lambda file: file["name"])
     for file in files:

@@ -74,6 +74,17 @@ def _find_literal(rows: DataFrame, items: DataFrame, window: int) -> DataFrame |
     return found.where(n_words <= window).unionByName(long.drop("doc_words")).select("doc_id", "text_key", "item_id").distinct()
 
 
+def _find_in_any_case(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """doc_id, text_key, item_id, `windows` and `of` where a row (doc_id, text, text_key) has the
+    words of an item (item_id, text), whatever their case. In capitals or small letters
+    names can't be told from other words, so canonical windows don't find such copies."""
+    lowered = _windows(F.col("text"), window, F.lower)
+    parts = items.select("item_id", F.size(lowered).alias("of"), F.posexplode(lowered).alias("item_at", "hash"))
+    hits = rows.select("doc_id", "text_key", F.explode(lowered).alias("hash")).join(small(cut(parts)), "hash")
+    held = hits.groupBy("doc_id", "text_key", "item_id", "of").agg(F.countDistinct("item_at").alias("windows"))
+    return held.where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("of")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row for each document of `docs` (doc_id, text) and item of `benchmark`
     (item_id, text) that it holds: doc_id, text_key (a digest of the document's text),
@@ -82,7 +93,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
 
     Only windows with enough plain words count. An item without any, because it is short or
     mostly placeholders, is found by its own words only and counts as one window; with fewer
-    than LEAST_PLAIN words it must be the whole document. Null and empty texts hold nothing.
+    than LEAST_PLAIN words it must be the whole document. Other items are also found where only
+    the case of letters differs, which isn't exact. Null and empty texts hold nothing.
     Equal rows give equal results once; other columns are ignored."""
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     items = items.withColumn("text", F.regexp_replace("text", r"^[\s\p{Punct}]+|[\s\p{Punct}]+$", "")).where("text != ''")
@@ -91,6 +103,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     plain = F.filter("parts", lambda part: F.size(F.filter(part["item_part"], lambda word: ~_placeholder(word))) >= LEAST_PLAIN)
     items = cut(items.withColumn("item_words", words(F.col("text"))).withColumn("parts", parts)
                 .withColumn("all", F.size("parts")).withColumn("parts", plain).withColumn("of", F.size("parts")))
+    texts_of = items.where("of > 0").select("item_id", "text")
     literal = items.where("of = 0").select("item_id", "text", "item_words")
     # Few windows out of many say little about an item, so all of its words are compared.
     sparse = (F.col("of") < LEAST_WINDOWS) & (F.col("of") * 2 < F.col("all"))
@@ -125,6 +138,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
         F.min(F.size("other") == 0).alias("exact"))
     held = held.where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("of"))).select(
         "doc_id", "text_key", "item_id", "windows", (F.col("windows") / F.col("of")).alias("coverage"), "exact")
+    # What both ways find is told by the first, which knows more of it.
+    cased = _find_in_any_case(rows, texts_of, window).select(
+        "doc_id", "text_key", "item_id", "windows", (F.col("windows") / F.col("of")).alias("coverage"), F.lit(None).cast("boolean").alias("exact"))
+    rank = F.struct(F.col("exact").isNotNull().alias("known"), "windows", "coverage", "exact")
+    held = held.unionByName(cased).groupBy("doc_id", "text_key", "item_id").agg(F.max(rank).alias("best")).select(
+        "doc_id", "text_key", "item_id", F.col("best.windows").alias("windows"), F.col("best.coverage").alias("coverage"),
+        F.coalesce("best.exact", F.lit(False)).alias("exact"))
     more = _find_literal(rows, literal, window)
     return held if more is None else held.unionByName(
         more.select("*", F.lit(1).alias("windows"), F.lit(1.0).alias("coverage"), F.lit(True).alias("exact")))
