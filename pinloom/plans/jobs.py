@@ -303,14 +303,6 @@ def incomplete_rows(spark, folder):
     return e.where(missing)
 
 
-def _unresolved(df: DataFrame) -> F.Column:
-    cond = None
-    for c in ("pincode", "district", "state"):
-        m = F.col(c).isNull() | (F.col(c) == "")
-        cond = m if cond is None else cond & m
-    return cond
-
-
 def unresolved_rows(spark, folder):
     t = _t(spark, folder)
     return runs.unresolved_of(api.span_detail(t), subs.span_detail(t))
@@ -661,16 +653,14 @@ def window_reconciliation(spark, folder):
             .groupBy("window_start").agg(F.count(F.lit(1)).alias("eligible_requests")))
     ses = (src.with_window(src.scan_sessions(t.session_activities, config.ANCHOR, None), "created_at")
            .groupBy("window_start").agg(F.count(F.lit(1)).alias("sessions")))
-    p = api.parsed_rows(t)
-    oc = (p.groupBy("window_start")
-          .agg(F.count(F.lit(1)).alias("joined_rows"),
-               F.count_if(F.col("outcome") == "kept").alias("kept"),
+    # Logged rows are parsed and located once; what is written are the kept ones.
+    kept = F.col("outcome") == "kept"
+    oc = (api.enriched_detail(t, dropped=True).groupBy("window_start")
+          .agg(F.count(F.lit(1)).alias("joined_rows"), F.count_if(kept).alias("kept"), F.count_if(kept).alias("written"),
                F.count_if(F.col("outcome") == "dropped_error").alias("dropped_error"),
-               F.count_if(F.col("outcome") == "dropped_no_latlong").alias("dropped_no_latlong")))
-    d = api.span_detail(t)
-    wr = (d.withColumn("_u", _unresolved(d)).groupBy("window_start")
-          .agg(F.count(F.lit(1)).alias("written"), F.count_if("_u").alias("unresolved")))
-    out = oc.join(elig, "window_start", "full").join(ses, "window_start", "full").join(wr, "window_start", "full")
+               F.count_if(F.col("outcome") == "dropped_no_latlong").alias("dropped_no_latlong"),
+               F.count_if(kept & runs.no_area()).alias("unresolved")))
+    out = oc.join(elig, "window_start", "full").join(ses, "window_start", "full")
     cols = ["eligible_requests", "sessions", "joined_rows", "kept", "dropped_error",
             "dropped_no_latlong", "written", "unresolved"]
     return out.select("window_start", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
