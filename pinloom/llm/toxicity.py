@@ -1,26 +1,29 @@
-"""Toxicity of texts, by a weighted grammar over clauses.
-
-Small machines each follow one thing through a clause: whether someone is addressed,
-whether it is negated, whether it reports what others said. Their product is one
-machine. An insult or a threat counts by its weight and by the state in which it is read,
-so the same word weighs differently in "you are an idiot" and in "he said idiot". The
-weights of words and of states are learned from labelled documents.
+"""Toxicity of texts, by a weighted grammar of transducers over clauses.
+
+Four transducers read the words of a text one by one. One finds insults and whether they
+are aimed at the reader, one finds threats (who, intent, harm, whom), one follows how far a
+negation reaches, and one follows reported speech through commas, colons and quotation
+marks. They run as one composed machine, whose outputs are matched clauses: "you are an
+idiot" is a direct insult, "you are not an idiot" a denied one, "she wrote: you are an
+idiot" a reported one. Which words insult, and how much the kinds of clauses weigh, is
+learned from labelled documents, but a direct attack always weighs more than the same
+attack denied or reported. A report that follows its quotation isn't recognised.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: At most so many labelled documents are used for learning, and so many words are kept.
-LEARN_ROWS, LEARN_WORDS = 20_000, 5_000
+#: At most so many labelled documents are used for learning.
+LEARN_ROWS = 20_000
 #: A word weighs if its log odds, times the toxic documents that have it, exceed this.
 LEAST_EVIDENCE = 25
 #: Lengths of the word beginnings that may weigh, besides whole words.
@@ -28,70 +31,109 @@ STEMS = (4, 5, 6, 7)
 #: Weights of so many distinct words are remembered in a task.
 REMEMBERED = 300_000
 
-#: Words in English, German, French and Spanish that change what a clause means.
+#: Words in English, German, French and Spanish with a part in the grammar, without apostrophes.
 CUES = {
-    "target": "you your yourself u du dich dir ihr euch dein tu te toi vous votre ton tú ti usted ustedes vosotros",
-    "negation": "not no never isn't aren't don't nicht kein keine nie ne pas jamais nunca jamás tampoco",
-    "report": "said says called wrote quoted claims sagte sagt schrieb nannte dit disait écrit appelé dijo dice escribió llamó",
-    "threat": "kill hurt destroy beat burn töten umbringen schlagen tuer frapper détruire matar golpear destruir",
+    "target": "you your youre yourself u ur du dich dir ihr euch dein deine tu te toi tes vous votre tú ti eres usted ustedes vosotros",
+    "negation": "not no never isnt arent dont wont cannot cant nicht kein keine keinen nie niemals pas jamais nunca jamás tampoco",
+    "report": "said says called wrote writes quoted claims claimed sagte sagt schrieb nannte dit disait écrit appelé dijo dice escribió llamó",
+    "self": "i we im ich wir je nous yo nosotros",
+    "will": "will gonna shall going",
+    "vow": "ill werde werden vais allons voy vamos",
+    "harm": "kill murder hurt stab strangle destroy töten umbringen verletzen tuer frapper détruire matar golpear destruir",
 }
 _CUE = {word: cue for cue, words in CUES.items() for word in words.split()}
-_CLAUSE = re.compile(r"[.!?;:,\n]+")
-
-#: Each machine: the state after a cue, by state; other cues leave the state.
-MACHINES = [{"target": {0: 1, 1: 1}}, {"negation": {0: 1, 1: 0}}, {"report": {0: 1, 1: 1}}]
-
-
-def compose(machines: list[dict]) -> dict[tuple[int, str], int]:
-    """The product of the machines: its state after a cue, by state and cue."""
-    states = list(itertools.product((0, 1), repeat=len(machines)))
-    return {(i, cue): states.index(tuple(m.get(cue, {}).get(s, s) for m, s in zip(machines, state)))
-            for i, state in enumerate(states) for cue in CUES}
-
-
-STEPS = compose(MACHINES)
-STATES = 2 ** len(MACHINES)
+_MARKS = dict.fromkeys(".!?", "stop") | dict.fromkeys(",;:", "pause") | dict.fromkeys('"“”„«»', "quote")
+_TOKENS = re.compile(r'[^\W_]+|[.!?,;:"“”„«»]')
+_WORDS = re.compile(r"[^\W_]+")
+
+#: Each transducer: the next state and the output, by state and symbol. Other symbols leave
+#: the state until its reach ends; the end of a sentence leads back to the start, "".
+INSULT = {("", "target"): ("addressed", None), ("addressed", "target"): ("addressed", None),
+          ("addressed", "insult"): ("addressed", "direct"), ("", "insult"): ("insulted", "named"),
+          ("insulted", "insult"): ("insulted", "named"), ("insulted", "target"): ("addressed", "turned"),
+          ("insulted", "pause"): ("", None)}
+THREAT = {("", "self"): ("speaker", None), ("", "target"): ("object", None), ("", "vow"): ("intent", None),
+          ("object", "self"): ("speaker", None), ("object", "vow"): ("intent at you", None),
+          ("speaker", "will"): ("intent", None), ("speaker", "vow"): ("intent", None),
+          ("intent", "target"): ("intent at you", None), ("intent", "harm"): ("harm", None),
+          ("intent at you", "harm"): ("", "threat"), ("harm", "target"): ("", "threat")}
+NEGATION = {("", "negation"): ("denied", None), ("denied", "negation"): ("denied", None), ("denied", "pause"): ("", None)}
+REPORT = {("", "self"): ("speaker", None), ("speaker", "report"): ("", None), ("", "report"): ("reported", None),
+          ("reported", "quote"): ("quoted", None), ("quoted", "quote"): ("reported", None), ("quoted", "stop"): ("quoted", None)}
+MACHINES = (INSULT, THREAT, NEGATION, REPORT)
+#: After how many other words a state is left; those not named here last to the sentence's end.
+REACH = {"addressed": 6, "insulted": 3, "speaker": 2, "object": 1, "intent": 3, "intent at you": 3, "harm": 3, "denied": 5}
+START = (("", 0),) * len(MACHINES)
+
+
+def _move(machine: dict, state: tuple[str, int], symbol: str) -> tuple[tuple[str, int], str | None]:
+    name, left = state
+    if (name, symbol) in machine:
+        name, output = machine[name, symbol]
+        return (name, REACH.get(name, 0)), output
+    if symbol == "stop" or (left == 1 and symbol not in ("pause", "quote")):
+        return ("", 0), None
+    return (name, left - 1 if left and symbol not in ("pause", "quote") else left), None
+
+
+@lru_cache(maxsize=None)
+def step(states: tuple, symbol: str) -> tuple[tuple, str | None, bool]:
+    """One step of the composed transducers: the next states, the output of the insult or
+    threat transducer, and whether it is asserted, neither denied nor reported. States are
+    composed when they are first reached; there are some thousands at most."""
+    moved = [_move(machine, state, symbol) for machine, state in zip(MACHINES, states)]
+    asserted = states[2][0] != "denied" and states[3][0] not in ("reported", "quoted")
+    return tuple(state for state, _ in moved), moved[1][1] or moved[0][1], asserted
 
 
 @dataclass
 class Grammar:
-    """Weights of words and stems ("idio-"), and of what a text holds at most in a state
-    of a clause: STATES values for insults, as many for threats, and a constant."""
+    """Weights of words and stems ("idio-"), and of three sums over a clause: its insults
+    and threats, those asserted, and those asserted and aimed at the reader; then a
+    constant. A threat is as heavy as the heaviest word."""
 
     words: dict[str, float]
     weights: list[float] | None = None
     known: dict[str, float] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.heaviest = max(self.words.values(), default=0.0)
+
     def weight(self, word: str) -> float:
         found = self.known.get(word)
         if found is None:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            units = [word, *(word[:n] + "-" for n in STEMS if n <= len(word))]
-            found = self.known[word] = max(self.words.get(unit, 0.0) for unit in units)
+            units = () if word in _CUE else (word, *(word[:n] + "-" for n in STEMS if n <= len(word)))
+            found = self.known[word] = max((self.words.get(unit, 0.0) for unit in units), default=0.0)
         return found
 
     def read(self, text: str | None) -> np.ndarray:
-        """The heaviest clause for each state; in a clause, weights add up."""
-        best = np.zeros(2 * STATES)
-        text = (text or "").lower()
-        found = {word for word in set(re.split(r"[.!?;:,\s]+", text)) if self.weight(word) or _CUE.get(word) == "threat"}
+        """The greatest value of each sum over the sentences of a text. Lines are read apart."""
+        best = np.zeros(3)
+        text = (text or "").lower().replace("'", "").replace("’", "")
+        found = {word for word in set(_WORDS.findall(text)) if self.weight(word) or _CUE.get(word) == "harm"}
         if not found:
             return best
-        for clause in _CLAUSE.split(text):
-            words = clause.split()
-            if found.isdisjoint(words):
+        for line in text.split("\n"):
+            tokens = _TOKENS.findall(line)
+            if found.isdisjoint(tokens):
                 continue
-            state, here = 0, {}
-            for word in words:  # the cues of a clause count wherever they stand in it
-                if word in _CUE:
-                    state = STEPS[state, _CUE[word]]
-            for word in words:
-                if word in found:
-                    kind = state + STATES * (not self.weight(word))
-                    here[kind] = here.get(kind, 0.0) + (self.weight(word) or 1.0)
-            for kind, value in here.items():
-                best[kind] = max(best[kind], value)
+            states, here, insult = START, [0.0, 0.0, 0.0], 0.0
+            for token in tokens:
+                symbol = _MARKS.get(token) or _CUE.get(token) or ("insult" if token in found else "word")
+                states, output, asserted = step(states, symbol)
+                if symbol == "insult":
+                    insult = self.weight(token)
+                if output:
+                    value = self.heaviest if output == "threat" else insult
+                    if output != "turned":  # that insult is counted already, but not as aimed at someone
+                        here[0] += value
+                        here[1] += value * asserted
+                    here[2] += value * (asserted and output != "named")
+                if symbol == "stop":
+                    best, here = np.maximum(best, here), [0.0, 0.0, 0.0]
+            best = np.maximum(best, here)
         return best
 
     def score(self, text: str | None) -> float:
@@ -105,21 +147,31 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _units(text: Column) -> Column:
-    words = F.array_distinct(F.split(F.lower(text), r"[.!?;:,\s]+"))
+    words = F.array_distinct(F.split(F.translate(F.lower(text), "'’", ""), r"[^\p{L}\p{N}]+"))
     stems = (F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("-")))
              for n in STEMS)
-    return F.array_distinct(F.concat(words, *stems))
+    return F.array_distinct(F.concat(F.filter(words, lambda w: w != ""), *stems))
+
+
+#: The least value of each weight, which keeps direct attacks above denied and reported ones,
+#: and how strongly the labels must speak for a greater one.
+LEAST, RIDGE = (0.0, 0.05, 0.05, -np.inf), (100.0, 0.1, 0.1, 0.01)
 
 
-def _fit(x: np.ndarray, y: np.ndarray, steps: int = 30, ridge: float = 0.1) -> list[float]:
-    """Logistic regression by Newton's method; the last weight is the constant."""
+def _fit(x: np.ndarray, y: np.ndarray, rounds: int = 300) -> list[float]:
+    """Logistic regression with least values for the weights, by Newton steps on one weight
+    at a time; the last weight is the constant."""
     x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + ridge * w
-        bend = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
-        w -= np.clip(np.linalg.solve(bend, slope), -5, 5)
+    w = np.maximum(LEAST, [0.0, 0.0, 0.0, -2.0])
+    for _ in range(rounds):
+        before = w.copy()
+        for j, (least, ridge) in enumerate(zip(LEAST, RIDGE)):
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            slope = x[:, j] @ (p - y) + ridge * w[j]
+            bend = (x[:, j] ** 2) @ (p * (1 - p)) + ridge
+            w[j] = max(least, w[j] - np.clip(slope / bend, -1, 1))
+        if np.abs(w - before).max() < 1e-6:
+            break
     return w.tolist()
 
 
@@ -133,12 +185,11 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LEARN_ROWS) -> Grammar
         total = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
         toxic, clean = total.get(1, 0), total.get(0, 0)
         if not toxic or not clean:
-            return Grammar({}, [0.0] * 2 * STATES + [-2.0])
+            return Grammar({}, [0.0, 0.0, 0.0, -2.0])
         odds = F.log((F.col("toxic") + 0.1) / (toxic + 1)) - F.log((F.col("clean") + 0.1) / (clean + 1))
         seen = (texts.select("toxic", F.explode(_units(F.col("text"))).alias("unit")).groupBy("unit")
                 .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).withColumn("odds", odds))
         heavy = seen.where((F.col("odds") > 2) & (F.col("odds") * F.col("toxic") > LEAST_EVIDENCE))
-        heavy = heavy.orderBy(F.desc(F.col("odds") * F.col("toxic")), "unit").limit(LEARN_WORDS)
         grammar = Grammar({r["unit"]: r["odds"] for r in heavy.collect()})
         read = F.pandas_udf(lambda t: t.map(lambda text: grammar.read(text).tolist()), "array<double>")
         features = texts.select("toxic", read("text").alias("x")).toPandas()
