@@ -55,6 +55,8 @@ ADDRESS_KEYS = ("address", "formatted_address", "display_name")
 
 # Waypoint-list parameters tried, in this order and exact case, for a point.
 PAIR_KEYS = ("origins", "origin", "source", "path")
+# Those tried for where a trip goes.
+DESTINATION_KEYS = ("destinations", "destination", "dest")
 
 # Administrative levels of the area hierarchy.
 LEVEL_PINCODE = 55

@@ -69,6 +69,11 @@ def _last_named(firsts: Column, names: tuple[str, ...]) -> Column:
         F.filter(firsts, lambda p: F.lower(p["key"]).isin(*names)), F.lit(-1))["value"]
 
 
+def pair_point(firsts: Column, keys: tuple[str, ...]) -> Column:
+    """The valid point of the first of the waypoint-list parameters `keys` that has one."""
+    return F.coalesce(*[points.valid_or_null(points.first_pair(_first_value_of(firsts, k))) for k in keys])
+
+
 def url_point(firsts: Column) -> Column:
     """Point from named parameters, else from waypoint-list parameters.
 
@@ -77,10 +82,7 @@ def url_point(firsts: Column) -> Column:
     missing, in the fixed key order, until one gives a valid point."""
     lat = text.parse_number(_last_named(firsts, config.LAT_KEYS))
     lng = text.parse_number(_last_named(firsts, config.LNG_KEYS))
-    fallback = F.coalesce(*[
-        points.valid_or_null(points.first_pair(_first_value_of(firsts, k)))
-        for k in config.PAIR_KEYS
-    ])
+    fallback = pair_point(firsts, config.PAIR_KEYS)
     return points.let(points.point(lat, lng), lambda named: F.when(
         named["lat"].isNotNull() & named["lng"].isNotNull(), points.valid_or_null(named)
     ).otherwise(fallback))

@@ -143,10 +143,15 @@ def enriched_detail(t, start: dt.datetime | None = None, end: dt.datetime | None
 
 
 def loaded_rows(t, **kw) -> DataFrame:
-    """What a load keeps of its logged rows: the enriched columns, window_start, the outcome
-    and, for dropped rows, the id that the dead-letter list names them by."""
-    rows = enriched_detail(t, dropped=True, **kw)
-    return rows.select(*ENRICHED_COLUMNS, "window_start", F.when(F.col("outcome") != "kept", rejected_id()).alias("rejected_id"), "outcome")
+    """What a load keeps of its logged rows: the enriched columns, window_start, the id of the
+    logged request, the outcome and, for dropped rows, the id that the dead-letter list names them by."""
+    return enriched_detail(t, dropped=True, **kw).select(*ENRICHED_COLUMNS, "window_start", *loaded_columns())
+
+
+def loaded_columns() -> list[F.Column]:
+    """log_id, rejected_id and outcome, from the columns of `enriched_detail`."""
+    return [F.when(F.col("source") == "request", F.col("id")).alias("log_id"),
+            F.when(F.col("outcome") != "kept", rejected_id()).alias("rejected_id"), F.col("outcome")]
 
 
 def span_detail(t) -> DataFrame:

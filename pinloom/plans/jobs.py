@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pinloom import config
 from pinloom.functions import geometry, payload, points, text, timecols, urls
-from pinloom.operators import hierarchy, logs, reports, spatial, windows
+from pinloom.operators import hierarchy, logs, reports, spatial, trips, windows
 from pinloom.operators.common import broadcast_if_bounded, work_dir
 from pinloom.plans import api, runs, submissions as subs
 from pinloom.sources import tables as src
@@ -253,6 +253,13 @@ def locate_distinct_points(spark, folder):
                           "area_id", "match_type")
 
 
+def trip_flows(spark, folder):
+    """Monthly requests from one pincode to another, of all allowed calls that name both ends."""
+    t = _t(spark, folder)
+    requests = src.scan_requests(t.request_logs, config.ANCHOR, None)
+    return trips.flows(trips.ends(requests), api.contain_cells(t), api.triplets(t), ZONE)
+
+
 def area_ancestors(spark, folder):
     return hierarchy.area_ancestors(_t(spark, folder).areas).select(
         "start_id", "depth", "node_id", "display_name", "aa_order")

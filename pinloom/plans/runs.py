@@ -64,6 +64,11 @@ def load_windows(t: Tables, path: str, starts: list[dt.datetime], days: int = co
     on the grid of `anchor`, or of the first of them."""
     rows = api.loaded_rows(t, windows=starts, anchor=anchor or min(starts), days=days)
     sinks.write_enriched(t.spark, rows, os.path.join(path, "enriched_api"), starts)
+    list_unresolved(t, path, starts)
+
+
+def list_unresolved(t: Tables, path: str, starts: list[dt.datetime]) -> None:
+    """Renew the list of API rows of some windows that got a point but no area."""
     fresh = sinks.read_enriched(t.spark, os.path.join(path, "enriched_api")).where(
         F.col("window_start").isin(*map(timecols.lit_instant, starts)))
     unresolved = fresh.where(no_area()).select(*sinks.UNRESOLVED_COLUMNS[:-1], F.lit("api").alias("source"))
