@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pinloom import config
 from pinloom.functions import timecols
-from pinloom.operators.common import computed_once
+from pinloom.operators.common import stored_once
 from pinloom.plans import api, runs
 from pinloom.sources import sinks
 from pinloom.sources.tables import Tables
@@ -32,14 +32,14 @@ def retry_rejected_requests(t: Tables, path: str, days: int = config.WINDOW_DAYS
     dead = (table.read().where((F.col("outcome") != "kept") & F.col("log_id").isNotNull())
             .groupBy("window_start", "log_id").agg(error.alias("errors_before"), pointless.alias("pointless_before"))
             .join(table.read("kept").select("log_id"), "log_id", "left_anti"))
-    dead = computed_once(dead)
+    dead = stored_once(dead)
     first = dead.agg(F.min("window_start").alias("first")).first()["first"]
     requests = t.request_logs.join(dead.select(F.col("log_id").alias("id")), "id", "left_semi").select(*t.request_logs.columns)
     again = t.derive(request_logs=requests, session_activities=t.session_activities.limit(0))
     anchor = first.astimezone(dt.timezone.utc) if first else config.ANCHOR
     rows = api.enriched_detail(again, anchor=anchor, days=days, dropped=True, few_requests=True)
     rows = rows.select(*api.ENRICHED_COLUMNS, "response_created_at", *api.loaded_columns()).join(dead, "log_id")
-    rows = computed_once(rows)
+    rows = stored_once(rows)
 
     late = F.count_if(F.col("response_created_at") >= timecols.plus_days(F.col("window_start"), days))
     tried = rows.groupBy("window_start", "log_id", "errors_before", "pointless_before").agg(
