@@ -15,3 +15,7 @@ def test_payloads_are_parsed_once(spark, folder):
     t = Tables(spark, folder)
     for rows in (api.span_detail(t), api.loaded_rows(t), jobs.locate_distinct_points(spark, folder)):
         assert "_scan_payloads" not in _plan(rows) and rows.count() > 0
+
+
+def test_unlocated_rows_are_filled_from_stored_ones(spark, folder):
+    assert "_scan_payloads" not in _plan(jobs.resolve_unlocated_by_pincode(spark, folder))
