@@ -24,6 +24,11 @@ def test_unlocated_rows_are_filled_from_stored_ones(spark, folder):
     assert "_scan_payloads" not in _plan(jobs.resolve_unlocated_by_pincode(spark, folder))
 
 
+def test_unlocated_rows_are_joined_to_areas_once(spark, folder):
+    # `_rlat` is the key of that join.
+    assert "_rlat" not in _plan(jobs.resolve_unlocated_by_pincode(spark, folder))
+
+
 @pytest.mark.parametrize("name", ["top_pincodes_per_group", "monthly_report"])
 def test_reports_count_stored_rows(spark, folder, monkeypatch, name):
     plans, keep = [], reports.computed_once
