@@ -4,6 +4,7 @@ tables built here, including broken chains, holes, edges and overlaps."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -136,6 +137,20 @@ def test_containment_holes_edges_overlaps(spark):
                        (12.1, 78.8): 90, (11.9, 77.5): None, (12.25, 78.6): None}
 
 
+def test_points_are_compared_with_the_edges_near_their_cell(spark):
+    n, radius = 720, 0.4
+    ring = [(77.55 + radius * math.cos(2 * math.pi * i / n), 12.55 + radius * math.sin(2 * math.pi * i / n)) for i in range(n)]
+    text = ", ".join(f"{x} {y}" for x, y in [*ring, ring[0]])
+    cells = spatial.contain_cells(_parts(spark, [(100, f"POLYGON(({text}))")]))
+    assert cells.agg(F.max(F.size("edges"))).first()[0] < n / 3
+    # Every 0.05 degrees, so that many points lie on the borders of cells.
+    pts = [(round(12.1 + i * 0.05, 2), round(77.1 + j * 0.05, 2)) for i in range(19) for j in range(19)]
+    found = spatial.contains_join(spark.createDataFrame(pts, "lat double, lng double"), cells).collect()
+    apart = {(r["lat"], r["lng"]): math.hypot(r["lat"] - 12.55, r["lng"] - 77.55) for r in found}
+    clear = [r for r in found if abs(apart[r["lat"], r["lng"]] - radius) > 1e-4]
+    assert len(clear) > 340 and all((r["area_id"] == 100) == (apart[r["lat"], r["lng"]] < radius) for r in clear)
+
+
 def test_nearest_within_radius(spark):
     parts = _parts(spark, [(100, SQUARE_WITH_HOLE)])
     pts = spark.createDataFrame([(12.0, 77.5), (11.997, 77.5), (11.99, 77.5), (12.5, 77.5)],
