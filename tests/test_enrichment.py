@@ -9,6 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from pinloom.functions import urls
 from pinloom.operators import hierarchy, logs, spatial
 from pinloom.sources import tables as src
 
@@ -64,6 +65,15 @@ def test_merge_fields_response_wins_unless_error(spark):
     assert got == {1: ("Resp State", "560001"), 2: ("Url State", None)}
 
 
+def test_url_points_are_only_read_where_they_decide(spark, monkeypatch):
+    unread = F.raise_error(F.lit("the URL's point was read")).cast("struct<lat:double,lng:double>")
+    monkeypatch.setattr(urls, "url_point", lambda firsts: unread)
+    monkeypatch.setattr(logs, "_parse_columns", logs._parse_columns.__wrapped__)
+    rows = [_row(1, "/v3/geocode.json", f"/g?{A}", B % "ok"), _row(7, "/s", f"/s?{A}", session=(14.0, 78.0), source="session")]
+    got = logs.parse_rows(spark.createDataFrame(rows, UNION_SCHEMA)).select("id", "point_from").collect()
+    assert sorted(map(tuple, got)) == [(1, "response"), (7, "session")]
+
+
 AREA_SCHEMA = "id long, parent_id long, display_name string, aa_order int, to_date timestamp"
 
 
